@@ -28,7 +28,7 @@ def single_json(arr: Column, obj_ok: Column) -> Column:
     """True when the wrappers show the text is exactly one JSON value."""
     return (
         arr.isNotNull()
-        & F.try_variant_get(arr, "$[1]").isNull()
+        & F.try_variant_get(arr, "$[1]", "variant").isNull()
         & obj_ok
     )
 
@@ -41,7 +41,7 @@ def first_char(text: Column) -> Column:
 def envelope_status(value: Column, text: Column, arr: Column, obj_ok: Column) -> Column:
     """One status per envelope record; the first matching rule wins."""
     doc = F.variant_get(arr, "$[0]", "variant")
-    header = F.try_variant_get(doc, "$.header")
+    header = F.try_variant_get(doc, "$.header", "variant")
     header_ok = header.isNotNull() & (
         F.is_variant_null(header)
         | F.try_variant_get(header, "$", "map<string,variant>").isNotNull()

@@ -31,7 +31,7 @@ def previous_row(
     b = "_blk"
     d = df.withColumn(b, block)
     w_in = Window.partitionBy(*keys, b).orderBy(*order)
-    fields = order + carry
+    fields = order + [c for c in carry if c not in order]
     d = d.withColumn("_prev_in", F.lag(F.struct(*[F.col(c) for c in fields])).over(w_in))
     last = d.groupBy(*keys, b).agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_last"))
     w_blk = Window.partitionBy(*keys).orderBy(b)

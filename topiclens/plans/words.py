@@ -9,6 +9,7 @@ from topiclens.session import configure
 from topiclens.sources.record_log import read_records, text_topic
 from topiclens.operators import words as W
 from topiclens.operators import changelog as C
+from topiclens.sources.tables import VersionedTable, write_table
 
 TEXT_TOPIC = "lines.raw"
 COUNTS_TOPIC = "counts.changelog"
@@ -66,3 +67,32 @@ def changelog_to_table(spark: SparkSession, base_dir: str, topic: str = COUNTS_T
 def changelog_monotonic_check(spark: SparkSession, base_dir: str, topic: str = COUNTS_TOPIC) -> DataFrame:
     """Changelog updates whose count went down without a deletion between."""
     return C.changelog_monotonic_check(count_records(spark, base_dir, topic))
+
+
+def changelog_value_check(spark: SparkSession, base_dir: str, topic: str = COUNTS_TOPIC,
+                          out: str | None = None) -> DataFrame:
+    """Changelog records whose value cannot be a count, written to a quarantine table."""
+    return write_table(spark, C.changelog_value_check(count_records(spark, base_dir, topic)), out,
+                       "changelog-quarantine")
+
+
+def merge_counts_into_table(spark: SparkSession, base_dir: str, topic: str = COUNTS_TOPIC,
+                            table: str | None = None) -> DataFrame:
+    """Apply the count changelog to a stored count table (upsert and delete).
+
+    The table keeps, per word, its latest applied entry (deletions included,
+    as tombstones), so applying the same records again, or in several runs,
+    leaves it unchanged. The visible table is the non-deleted words.
+    """
+    state = VersionedTable(spark, table, "count-table")
+    merge_changelog(state, C.changelog_entries(count_records(spark, base_dir, topic)))
+    return visible_counts(state)
+
+
+def merge_changelog(state: VersionedTable, entries: DataFrame) -> str:
+    """Merge changelog entries into a count state table."""
+    return state.merge_latest(entries, key="word", order=["offset", "timestamp", "partition"])
+
+
+def visible_counts(state: VersionedTable) -> DataFrame:
+    return state.read().where(~F.col("deleted")).select("word", "count")

@@ -63,13 +63,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the checkpoint root.
+    """A fresh, not yet existing folder for one run of job ``name`` under the
+    checkpoint root.
 
-    Each call gets a new folder, so reruns never read stale state and nothing
+    Each call gets a new name, so reruns never read stale state and nothing
     has to be deleted first.
     """
     root = _checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
