@@ -12,7 +12,10 @@ from topiclens.operators.ordered import OFFSET_BLOCK, max_before, previous_row
 from topiclens.sources.record_log import RECORD_ID
 
 PARTITION = ["topic", "partition"]
-_BLOCK = F.floor(F.col("offset") / OFFSET_BLOCK)
+
+
+def _block():
+    return F.floor(F.col("offset") / OFFSET_BLOCK)
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def partition_offset_stats(distinct: DataFrame) -> DataFrame:
 
 def offset_gaps(distinct: DataFrame) -> DataFrame:
     """Each maximal run of absent offsets between two present ones."""
-    d = previous_row(distinct.select(*PARTITION, "offset"), PARTITION, ["offset"], _BLOCK, ["offset"])
+    d = previous_row(distinct.select(*PARTITION, "offset"), PARTITION, ["offset"], _block(), ["offset"])
     gap = d.where(F.col("offset") - F.col("prev_offset") > 1)
     start = F.col("prev_offset") + 1
     end = F.col("offset") - 1
@@ -53,7 +56,7 @@ def late_records(distinct: DataFrame, limit_us: int = 3_600_000_000) -> DataFram
     """Records whose timestamp is more than ``limit_us`` behind the greatest
     timestamp of any earlier offset in the same partition."""
     d = distinct.select(*RECORD_ID, "timestamp", F.unix_micros("timestamp").alias("_us"))
-    d = max_before(d, PARTITION, ["offset"], _BLOCK, "_us", "_ahead")
+    d = max_before(d, PARTITION, ["offset"], _block(), "_us", "_ahead")
     late = F.col("_ahead") - F.col("_us")
     return d.where(late > limit_us).select(*RECORD_ID, "timestamp", late.alias("lateness_us"))
 
