@@ -33,7 +33,7 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole and split on line feeds, which is what gives the
     line numbers; a final line feed does not start an extra line.
     """
-    files = spark.read.option("wholetext", "true").text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value")
     )
     body = F.when(F.col("value").endswith("\n"),
