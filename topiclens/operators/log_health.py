@@ -19,10 +19,12 @@ def _block():
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record identity with every column and ``copies``."""
-    others = [c for c in records.columns if c not in RECORD_ID]
-    agg = [F.first(c).alias(c) for c in others] + [F.count(F.lit(1)).alias("copies")]
-    return records.groupBy(*RECORD_ID).agg(*agg).select(*others[:2], *RECORD_ID, *others[2:], "copies")
+    """One row per record identity with every column and ``copies``.
+
+    Copies are verbatim, so grouping by every column groups by identity;
+    this keeps the aggregation hash-based.
+    """
+    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def partition_offset_stats(distinct: DataFrame) -> DataFrame:

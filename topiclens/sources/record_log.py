@@ -50,11 +50,18 @@ def read_records(spark: SparkSession, base_dir: str, name: str = "topic_log") ->
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record identity; verbatim copies collapse to one.
 
-    This is a shuffle on the full identity, so even a partition that holds a
-    third of the log spreads over all tasks. Select the columns you need
-    before calling it: unused columns are pruned from the shuffle.
+    Rows that share ``(topic, partition, offset)`` are verbatim copies of one
+    record, so removing equal rows over the selected columns (which must
+    include the identity) is the same as keeping one row per identity. That
+    form runs as a hash aggregation with no per-column buffers, instead of a
+    sort-based ``first()`` over binary columns. It shuffles on the whole row,
+    so even a partition that holds a third of the log spreads over all
+    tasks. Select only the columns you need before calling it.
     """
-    return records.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return records.distinct()
 
 
 def split_topic_list(topics: str | list[str]) -> list[str]:
