@@ -32,15 +32,19 @@ def previous_row(
     d = df.withColumn(b, block)
     w_in = Window.partitionBy(*keys, b).orderBy(*order)
     fields = order + [c for c in carry if c not in order]
-    d = d.withColumn("_prev_in", F.lag(F.struct(*[F.col(c) for c in fields])).over(w_in))
-    last = d.groupBy(*keys, b).agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_last"))
+    row = F.struct(*[F.col(c) for c in fields])
+    d = d.withColumn("_prev_in", F.lag(row).over(w_in)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(w_in).isNull())
+    # The last row of each block comes from the same sorted window pass; the
+    # block summaries are one row per block.
+    last = d.where("_is_last").select(*keys, b, row.alias("_last"))
     w_blk = Window.partitionBy(*keys).orderBy(b)
     last = last.withColumn("_prev_blk", F.lag("_last").over(w_blk)).drop("_last")
     d = d.join(last, on=keys + [b], how="inner")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_blk"))
     for c in carry:
         d = d.withColumn(prefix + c, prev[c])
-    return d.drop("_prev_in", "_prev_blk", b)
+    return d.drop("_prev_in", "_prev_blk", "_is_last", b)
 
 
 def max_before(

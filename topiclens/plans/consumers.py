@@ -16,11 +16,12 @@ def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.read_table(spark, base_dir, "offset_commits")
 
 
-def _distinct(spark: SparkSession, base_dir: str, topics: list[str] | None = None) -> DataFrame:
+def _distinct(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
+              columns: list[str] | None = None) -> DataFrame:
     log = R.read_records(spark, base_dir)
     if topics is not None:
         log = log.where(F.col("topic").isin(topics))
-    return R.distinct_records(log.select(*R.SCAN_COLUMNS))
+    return R.distinct_records(log.select(*(columns or R.SCAN_COLUMNS)))
 
 
 def latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     pos = C.latest_positions(_commits(spark, base_dir))
-    return C.consumer_lag(pos, _distinct(spark, base_dir))
+    return C.consumer_lag(pos, _distinct(spark, base_dir, columns=R.RECORD_ID))
 
 
 def position_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
