@@ -7,6 +7,7 @@ from brute import decode, envelope_status, render, strict_json
 from topiclens.operators import envelopes as E
 from topiclens.plans import envelopes as P
 
+# Made-up envelopes for the test, many deliberately malformed:
 # (value, status, rendered lines for ok rows)
 CASES = [
     ('{"header":{},"Body":[{"z":3000000001,"a":1.50},{"b":[]}]}', "ok", '{"a":1.5,"z":3000000001}\n{"b":[]}'),

@@ -14,6 +14,7 @@ def _frame(spark, lines):
 
 
 def test_keyed_split_rules(spark):
+    # made-up lines for the test, including ones without a separator
     d = L.distinct_lines(_frame(spark, ["a:b:c", ":x", "k:", "none", "tab\there", "crlf:v\r", ""]))
     got = [(r.key, r.value) for r in L.split_keyed(d).orderBy("line_no").collect()]
     assert got == [("a", "b:c"), ("", "x"), ("k", ""), (None, "none"), (None, "tab\there"), ("crlf", "v"), (None, "")]

@@ -50,6 +50,7 @@ def test_streamed_counts_equal_batch(spark, base_dir):
 
 def test_unwrap_job_and_strict_mode(spark):
     landing = work_dir(spark, "land")
+    # made-up envelopes for the test, two of them deliberately wrong
     _land(spark, landing, "e", 0, ['{"header":{},"Body":[{"b":2,"a":1},"x"]}', "{bad", '{"Body":[1]}', None])
     out, rej = work_dir(spark, "out"), work_dir(spark, "rej")
     J.start_unwrap(record_stream(spark, landing), out, rej, work_dir(spark, "ckpt")).awaitTermination()
