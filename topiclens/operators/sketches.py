@@ -21,7 +21,7 @@ def approx_top_words(token_rows: DataFrame, k: int = 100) -> DataFrame:
     keeping estimates of at least N/k - e returns every word with count at
     least N/k and no word below N/k - e.
     """
-    summaries = token_rows.select("token").mapInPandas(heavy_hitter_summary(10 * k), HEAVY_SCHEMA)
+    summaries = token_rows.select("token").mapInArrow(heavy_hitter_summary(10 * k), HEAVY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est"), F.sum("tokens").alias("tokens"))
     n = merged.where(F.col("word").isNull()).agg(F.sum("tokens")).first()[0] or 0
     e = n / (10 * k)
