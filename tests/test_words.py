@@ -65,13 +65,16 @@ def test_merge_counts_is_idempotent(spark, base_dir):
     from topiclens.operators.changelog import changelog_entries
     from topiclens.sources.tables import VersionedTable
 
-    state = VersionedTable(spark, None, "count-table-test")
+    state = VersionedTable(spark, None, "count-table-test", key="word", order=words.COUNT_ORDER, compact_every=2)
     entries = changelog_entries(words.count_records(spark, base_dir))
     half = entries.where(F.col("offset") % 2 == 0)
     words.merge_changelog(state, half)
     words.merge_changelog(state, entries)
     words.merge_changelog(state, half)
+    words.merge_changelog(state, half)
     got = {r.word: r["count"] for r in words.visible_counts(state).collect()}
+    reopened = VersionedTable(spark, state.path, key="word", order=words.COUNT_ORDER)
+    assert {r.word: r["count"] for r in words.visible_counts(reopened).collect()} == got
     want = {r.word: r["count"] for r in words.changelog_to_table(spark, base_dir).collect()}
     assert got == want
 

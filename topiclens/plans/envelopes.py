@@ -92,6 +92,6 @@ def entity_current_state(spark: SparkSession, base_dir: str, topic: str = ENVELO
     candidates wins, so applying the same envelopes again changes nothing.
     """
     cands = E.entity_candidates(_good(spark, base_dir, topic))
-    state = VersionedTable(spark, table, "entity-state")
+    state = VersionedTable(spark, table, "entity-state", key="entity_key", order=E.ENTITY_ORDER)
     state.merge_latest(E.latest_per_entity(cands), key="entity_key", order=E.ENTITY_ORDER)
     return state.read().select(*E.ENTITY_COLUMNS)

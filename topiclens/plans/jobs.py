@@ -128,7 +128,7 @@ def entity_state_upsert_job(spark: SparkSession, base_dir: str, topic: str = "en
                             table: str | None = None) -> DataFrame:
     """Stream envelopes and merge each micro-batch's entries into the
     current-state table per entity."""
-    state = VersionedTable(spark, table, "entity-state")
+    state = VersionedTable(spark, table, "entity-state", key="entity_key", order=E.ENTITY_ORDER)
     J.start_entity_upsert(_log_stream(spark, base_dir, topic), state,
                           work_dir(spark, "entity-ckpt")).awaitTermination()
     return state.read().select(*E.ENTITY_COLUMNS)

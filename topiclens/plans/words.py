@@ -12,6 +12,8 @@ from topiclens.operators import changelog as C
 from topiclens.sources.tables import VersionedTable, write_table
 
 TEXT_TOPIC = "lines.raw"
+# A word's entries are ordered by offset, then timestamp, then partition.
+COUNT_ORDER = ["offset", "timestamp", "partition"]
 COUNTS_TOPIC = "counts.changelog"
 
 
@@ -84,14 +86,14 @@ def merge_counts_into_table(spark: SparkSession, base_dir: str, topic: str = COU
     as tombstones), so applying the same records again, or in several runs,
     leaves it unchanged. The visible table is the non-deleted words.
     """
-    state = VersionedTable(spark, table, "count-table")
+    state = VersionedTable(spark, table, "count-table", key="word", order=COUNT_ORDER)
     merge_changelog(state, C.changelog_entries(count_records(spark, base_dir, topic)))
     return visible_counts(state)
 
 
 def merge_changelog(state: VersionedTable, entries: DataFrame) -> str:
     """Merge changelog entries into a count state table."""
-    return state.merge_latest(entries, key="word", order=["offset", "timestamp", "partition"])
+    return state.merge_latest(entries, key="word", order=COUNT_ORDER)
 
 
 def visible_counts(state: VersionedTable) -> DataFrame:

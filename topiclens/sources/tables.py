@@ -45,45 +45,66 @@ def write_table(spark: SparkSession, df: DataFrame, out: str | None, name: str,
 
 
 class VersionedTable:
-    """A table kept as numbered full versions ``v=000001``, ``v=000002``, ...
-
-    A version is visible once Spark's ``_SUCCESS`` marker is written, so a
-    failed write never hides the previous state and a retried merge simply
-    writes another version.
+    """A keyed state table kept as a base version plus small delta versions.
+
+    Layout: ``base=000001``, ``delta=000002``, ``delta=000003``, ... Each
+    merge writes only the merged rows (one winner per key) as a new delta, so
+    its cost follows the size of the update, not of the table. Reading folds
+    the latest base and the deltas after it, keeping per key the row with the
+    greatest ``order``; after ``compact_every`` deltas the fold is written as
+    a new base. A version is visible once Spark's ``_SUCCESS`` marker is
+    written, so a failed write never hides committed state, and re-applying
+    rows already merged changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, name: str = "state"):
+    def __init__(self, spark: SparkSession, path: str | None = None, name: str = "state",
+                 key: str | None = None, order: list[str] | None = None, compact_every: int = 8):
         self.spark = spark
         self.path = path or work_dir(spark, name)
+        self.key = key
+        self.order = order
+        self.compact_every = compact_every
 
-    def _committed(self) -> list[int]:
+    def _committed(self) -> list[tuple[int, str]]:
         out = []
         for d in list_dirs(self.spark, self.path):
-            if d.startswith("v=") and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS"):
-                out.append(int(d[2:]))
+            kind, _, num = d.partition("=")
+            if kind in ("base", "delta") and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS"):
+                out.append((int(num), d))
         return sorted(out)
 
-    def latest_path(self) -> str | None:
-        v = self._committed()
-        return f"{self.path}/v={v[-1]:06d}" if v else None
+    def _live(self) -> list[str]:
+        """The latest base and every delta after it."""
+        versions = self._committed()
+        bases = [n for n, d in versions if d.startswith("base=")]
+        start = bases[-1] if bases else 0
+        return [f"{self.path}/{d}" for n, d in versions if n >= start]
 
-    def read(self) -> DataFrame | None:
-        p = self.latest_path()
-        return self.spark.read.parquet(p) if p else None
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        cols = [c for c in rows.columns if c != self.key]
+        win = rows.groupBy(self.key).agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_w"))
+        return win.select(self.key, *[F.col("_w")[c].alias(c) for c in cols])
 
-    def write(self, df: DataFrame) -> str:
-        v = self._committed()
-        nxt = (v[-1] + 1) if v else 1
-        path = f"{self.path}/v={nxt:06d}"
+    def read(self) -> DataFrame | None:
+        live = self._live()
+        if not live:
+            return None
+        rows = self.spark.read.parquet(*live)
+        return rows if len(live) == 1 else self._fold(rows)
+
+    def _write(self, df: DataFrame, kind: str) -> str:
+        versions = self._committed()
+        nxt = (versions[-1][0] + 1) if versions else 1
+        path = f"{self.path}/{kind}={nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
     def merge_latest(self, updates: DataFrame, key: str, order: list[str]) -> str:
-        """Upsert: per ``key`` keep the row with the greatest ``order`` among the
-        stored row and ``updates`` (same columns). Re-applying rows already
-        merged changes nothing."""
-        current = self.read()
-        rows = updates if current is None else current.unionByName(updates)
-        cols = [c for c in rows.columns if c != key]
-        win = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_w"))
-        return self.write(win.select(key, *[F.col("_w")[c].alias(c) for c in cols]))
+        """Upsert: per ``key`` the row with the greatest ``order`` wins among
+        the stored rows and ``updates`` (same columns)."""
+        self.key, self.order = key, order
+        live = self._live()
+        path = self._write(self._fold(updates), "base" if not live else "delta")
+        if len(live) >= self.compact_every:
+            path = self._write(self.read(), "base")
+        return path
