@@ -65,6 +65,15 @@ def envelope_rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def strict_statuses(parsed: DataFrame) -> DataFrame:
+    """Fail the job on the first record whose status is neither ``ok`` nor
+    ``malformed`` (malformed records are still dropped silently)."""
+    bad = ~F.col("status").isin("ok", "malformed")
+    msg = F.concat(F.lit("rejected envelope "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
+                   F.lit("/"), F.col("offset").cast("string"), F.lit(": "), F.col("status"))
+    return parsed.withColumn("status", F.when(bad, F.raise_error(msg).cast("string")).otherwise(F.col("status")))
+
+
 def good_envelopes(records: DataFrame) -> DataFrame:
     """Envelopes with status ``ok``, with ``header`` (variant) and ``body``
     (array of variants) split out."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import decode_utf8, tokens
+from topiclens.operators.keyed import rekey
 
 # Counts of one word are emitted in slices of this many so that a very
 # frequent word spreads over many tasks.
@@ -25,11 +26,9 @@ def tokenize(records: DataFrame, value: str = "value", keep: list[str] | None =
 
 def rekey_by_word(token_rows: DataFrame) -> DataFrame:
     """Make the token both key and value of each token row, ready to group."""
-    return token_rows.select(
-        *[c for c in token_rows.columns if c != "token"],
-        F.col("token").alias("key"),
-        F.col("token").alias("value"),
-    )
+    rows = token_rows.withColumnRenamed("token", "value").drop("key")
+    return rekey(rows, F.col("value")).select(
+        *[c for c in token_rows.columns if c not in ("token", "key")], "key", "value")
 
 
 def count_by_key(rows: DataFrame, key: str = "key", name: str = "word") -> DataFrame:

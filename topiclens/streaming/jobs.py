@@ -154,3 +154,26 @@ def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, keyed: bool =
     rows = L.split_keyed(d, sep, strict) if keyed else L.ingest_lines(d)
     q = rows.writeStream.outputMode("append").format("parquet").option("path", out)
     return _run(q, checkpoint, once)
+
+
+def per_record_counts(records: DataFrame) -> DataFrame:
+    """Streaming changelog with one update per word occurrence (counts 1..N).
+
+    Each word's running total is a Long in the streaming state; the Python
+    function is called once per changed word per micro-batch. The compacted
+    changelog (:func:`running_counts`) is the cheaper default.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from topiclens.functions.pyudf import PER_RECORD_SCHEMA, PER_RECORD_STATE, count_each_occurrence
+
+    distinct = records.select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
+    toks = W.tokenize(distinct, keep=[]).select(F.col("token").alias("word"))
+    return toks.groupBy("word").applyInPandasWithState(
+        count_each_occurrence, PER_RECORD_SCHEMA, PER_RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_per_record_counts(records: DataFrame, out: str, checkpoint: str, once: bool = True):
+    """Publish the per-occurrence changelog to a Parquet folder (exactly once)."""
+    q = per_record_counts(records).writeStream.outputMode("append").format("parquet").option("path", out)
+    return _run(q, checkpoint, once)
