@@ -28,7 +28,9 @@ def test_envelope_lines_shuffle_once_and_parse_once(spark, base_dir):
     p = _plan(envelopes.envelope_body_lines(spark, base_dir))
     assert _exchanges(p) == 1
     assert not any(x in p for x in PYTHON)
-    assert p.count("parseJson") == 2
+    generate = [line for line in p.splitlines() if "Generate inline" in line]
+    assert len(generate) == 1 and generate[0].count("parseJson") == 1
+    assert p.count("parseJson") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, base_dir):

@@ -3,9 +3,14 @@
 Spark's JSON-to-variant parser rejects single quotes, bare words, leading
 zeros and raw control characters, but it stops after the first complete value
 and ignores any text after it. A text is therefore accepted as exactly one
-JSON value only when it parses both as the single element of ``[text]`` and
-as the value of ``{"d": text}``: trailing text can hide behind the closing
-bracket of one wrapper but not of both.
+JSON value only when it parses as the single element of ``[text]`` and also
+fits as the value of ``{"d": text}``: trailing text can hide behind the
+closing bracket of one wrapper but not of both.
+
+The first wrapper is parsed strictly into a variant (it yields the document).
+The second only has to reject text after the value, so a streaming scan that
+builds nothing (``json_object_keys``) is enough there; its leniency about
+quotes does not matter because the value itself passed the strict parse.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ STATUSES = ("null_value", "malformed", "root_array", "bad_header", "bad_body", "
 def json_wrappers(text: Column) -> tuple[Column, Column]:
     """The two wrapper parses: the bracketed array (a variant) and a validity flag."""
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    obj_ok = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    obj_ok = F.json_object_keys(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
     return arr, obj_ok
 
 
