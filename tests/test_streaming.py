@@ -78,3 +78,16 @@ def test_entity_upsert_matches_batch(spark, base_dir):
     streamed = sorted(tuple(r) for r in jobs.entity_state_upsert_job(spark, base_dir).collect())
     batch = sorted(tuple(r) for r in envelopes.entity_current_state(spark, base_dir).collect())
     assert streamed == batch
+
+
+def test_state_table_skips_a_half_written_version(spark):
+    from topiclens.sources.tables import VersionedTable
+
+    t = VersionedTable(spark, None, "state-test", key="k", order=["o"])
+    t.merge_latest(spark.createDataFrame([("a", 1, "x")], "k string, o int, v string"), "k", ["o"])
+    # a folder without a commit marker, as left by a write that died
+    spark.createDataFrame([("a", 9, "bad")], "k string, o int, v string").write.parquet(f"{t.path}/delta=000002")
+    import os
+    os.remove(f"{t.path}/delta=000002/_SUCCESS")
+    t.merge_latest(spark.createDataFrame([("a", 2, "y")], "k string, o int, v string"), "k", ["o"])
+    assert [tuple(r) for r in t.read().collect()] == [("a", 2, "y")]

@@ -93,8 +93,11 @@ class VersionedTable:
         return rows if len(live) == 1 else self._fold(rows)
 
     def _write(self, df: DataFrame, kind: str) -> str:
-        versions = self._committed()
-        nxt = (versions[-1][0] + 1) if versions else 1
+        # Number past every folder, committed or not: a write that died
+        # half-way leaves its folder behind, and it is never reused.
+        nums = [int(d.partition("=")[2]) for d in list_dirs(self.spark, self.path)
+                if d.partition("=")[0] in ("base", "delta") and d.partition("=")[2].isdigit()]
+        nxt = max(nums) + 1 if nums else 1
         path = f"{self.path}/{kind}={nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
         return path
