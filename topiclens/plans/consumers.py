@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,10 @@ def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "a
 
     ``state`` is the job's folder: ``commits`` holds the positions this job
     committed (read together with the group's earlier commits), ``audit``
-    one sub-folder of lines per run. A run with nothing new writes nothing.
+    one sub-folder of lines per run. A run's folder is named after the
+    positions it starts from, so a run retried after a failure between
+    writing its lines and committing reuses the lines already written
+    instead of writing them twice. A run with nothing new writes nothing.
     """
     root = state or work_dir(spark, "audit-job")
     commits_dir = f"{root}/commits"
@@ -72,9 +77,15 @@ def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "a
     if path_exists(spark, commits_dir):
         commits = commits.unionByName(spark.read.parquet(commits_dir), allowMissingColumns=True)
     names = R.split_topic_list(topics)
-    unread = C.incremental_scan(_distinct(spark, base_dir, names), C.group_positions(commits, group, names))
-    run = work_dir(spark, "run").rsplit("/", 1)[-1]
-    audit = write_table(spark, C.audit_lines(unread), f"{root}/audit/{run}", "audit")
+    positions = C.group_positions(commits, group, names)
+    # One row per partition the group committed in: small by construction.
+    start = sorted((r.topic, r.partition, r.position) for r in positions.collect())
+    run = hashlib.sha256(repr((group, names, start)).encode()).hexdigest()[:16]
+    run_dir = f"{root}/audit/start-{run}"
+    if not path_exists(spark, f"{run_dir}/_SUCCESS"):
+        unread = C.incremental_scan(_distinct(spark, base_dir, names), positions)
+        C.audit_lines(unread).write.mode("append").parquet(run_dir)
+    audit = spark.read.parquet(run_dir)
     new_pos = audit.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     new_pos = new_pos.select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
                              F.current_timestamp().alias("commit_ts"))

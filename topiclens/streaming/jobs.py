@@ -30,6 +30,12 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 
 def _batch_done(spark: SparkSession, path: str) -> bool:
+    """True when a batch folder was committed by an earlier attempt.
+
+    An attempt that failed before its commit leaves only Spark's
+    ``_temporary`` folder (files move into place at job commit), so the
+    retry appends into the same folder and nothing is deleted.
+    """
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
@@ -52,7 +58,7 @@ def changelog_writer(out: str, topic: str, partitions: int):
             (F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("append").parquet(path)
 
     return write
 
@@ -79,7 +85,7 @@ def changelog_updates_writer(out: str):
         path = f"{out}/batch={batch_id}"
         if _batch_done(df.sparkSession, path):
             return
-        df.select("word", "count").write.mode("overwrite").parquet(path)
+        df.select("word", "count").write.mode("append").parquet(path)
 
     return write
 
@@ -106,11 +112,11 @@ def unwrap_writer(out: str, rejects: str, strict: bool = False):
                 raise ValueError(f"rejected envelope {tuple(first)}")
             if not _batch_done(spark, rej_path):
                 bad.select(*RECORD_ID, E.decode_utf8("key").alias("key"), F.col("text").alias("value"),
-                           "status").write.mode("overwrite").parquet(rej_path)
+                           "status").write.mode("append").parquet(rej_path)
             if not _batch_done(spark, out_path):
                 good = parsed.where(F.col("status") == "ok").select(
                     *RECORD_ID, "key", F.try_variant_get("doc", "$.Body", "array<variant>").alias("body"))
-                E.body_lines(good).withColumnRenamed("lines", "value").write.mode("overwrite").parquet(out_path)
+                E.body_lines(good).withColumnRenamed("lines", "value").write.mode("append").parquet(out_path)
         finally:
             parsed.unpersist()
 
