@@ -154,8 +154,23 @@ def test_field_paths(spark):
 
 
 def test_parse_json_records(spark):
-    recs = _records(spark, ['{"b":1,"a":[1.50]}', "42", '{"a":1} x', None, '{"a":1,"a":2}'])
+    # made-up values for the test, several deliberately not one JSON text
+    recs = _records(spark, ['{"b":1,"a":[1.50]}', "42", '{"a":1} x', None, '{"a":1,"a":2}',
+                            '{"a":1}]', "1, 2", "1],[2", " null ", "", '"s"'])
     got = {r.offset: (r.parsed, r.json) for r in E.parse_envelopes(recs).select(
         "offset", F.col("doc").isNotNull().alias("parsed"), F.to_json("doc").alias("json")).collect()}
     assert got == {0: (True, '{"a":[1.5],"b":1}'), 1: (True, "42"), 2: (False, None), 3: (False, None),
-                   4: (True, '{"a":2}')}
+                   4: (True, '{"a":2}'), 5: (False, None), 6: (False, None), 7: (False, None),
+                   8: (True, "null"), 9: (False, None), 10: (True, '"s"')}
+
+
+def test_parse_json_records_match_strict_parser(spark, base_dir, log_pd):
+    env = log_pd[log_pd.topic == "envelopes.raw"]
+    want = {(r.partition, r.offset): strict_json(decode(r.value)) if r.value is not None else (False, None)
+            for r in env.itertuples()}
+    for r in P.parse_json_records(spark, base_dir).collect():
+        ok, value = want[(r.partition, r.offset)]
+        assert r.parsed == ok
+        assert (r.json is None) == (not ok)
+        if ok:
+            assert json.loads(r.json) == value

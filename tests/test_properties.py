@@ -64,3 +64,14 @@ def test_every_envelope_gets_one_status(spark, docs):
     st_rows = E.envelope_status(_records(spark, docs)).collect()
     assert len(st_rows) == len(docs)
     assert {r.offset: r.status for r in st_rows} == {i: envelope_status(d.encode()) for i, d in enumerate(docs)}
+
+
+@SETTINGS
+@given(docs=st.lists(st.one_of(json_docs.map(lambda d: __import__("json").dumps(d)),
+                               st.text(alphabet='{}[],:"a1 ', max_size=10)), max_size=8))
+def test_parsed_flag_matches_strict_parser(spark, docs):
+    from brute import strict_json
+
+    recs = _records(spark, docs)
+    got = {r.offset: r.p for r in E.parse_envelopes(recs).select("offset", F.col("doc").isNotNull().alias("p")).collect()}
+    assert got == {i: strict_json(d)[0] for i, d in enumerate(docs)}

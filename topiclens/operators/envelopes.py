@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.functions.json import envelope_status as _status_expr
-from topiclens.functions.json import json_kind, json_wrappers, render
+from topiclens.functions.json import json_kind, json_wrappers, render, single_json
 from topiclens.functions.pyudf import json_paths_udf
 from topiclens.functions.text import decode_utf8
 
@@ -35,11 +35,8 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(arr.alias("_arr"), obj_ok.alias("_ok")))),
     )
     status = _status_expr(F.col("value"), F.col("text"), F.col("_arr"), F.col("_ok"))
-    return d.select(
-        *extra, "value", "text",
-        status.alias("status"),
-        F.try_variant_get(F.col("_arr"), "$[0]", "variant").alias("doc"),
-    )
+    doc = F.when(single_json(F.col("_arr"), F.col("_ok")), F.try_variant_get(F.col("_arr"), "$[0]", "variant"))
+    return d.select(*extra, "value", "text", status.alias("status"), doc.alias("doc"))
 
 
 def envelope_status(records: DataFrame) -> DataFrame:
