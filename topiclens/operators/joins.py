@@ -1,0 +1,23 @@
+"""Joins against sides that are small by construction, with the size checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every task; beyond it the join shuffles.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small`` (one row per partition or per topic, say).
+
+    The small side is counted first; only when it has at most ``max_rows``
+    rows is it broadcast, which keeps every row of a hot key on the task
+    that read it. Otherwise it is a plain shuffle join, where adaptive
+    execution splits skewed partitions.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.pyudf import first_bad_utf8_udf
 from topiclens.functions.text import is_valid_utf8
+from topiclens.operators.joins import join_small
 from topiclens.operators.ordered import OFFSET_BLOCK, max_before, previous_row
 from topiclens.sources.record_log import RECORD_ID
 
@@ -108,7 +109,7 @@ def hot_keys(distinct: DataFrame, k: int = 10, salt: int = 64) -> DataFrame:
     pre = sliced.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
     w2 = Window.partitionBy("topic").orderBy(*order)
     top = pre.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
-    top = top.join(totals, "topic")
+    top = join_small(top, totals, ["topic"])
     return top.select("topic", "rank", "key", "records",
                       (F.col("records") / F.col("_all")).alias("share"))
 
@@ -183,13 +184,13 @@ def topic_catalog_check(log_parts: DataFrame, commit_parts: DataFrame, catalog:
     """(source, topic, partition) groups that the catalog does not know.
 
     ``log_parts`` / ``commit_parts``: ``topic, partition, rows``. The catalog
-    has one row per topic, so it is small by construction; the join still
-    leaves the choice of broadcast to the planner's size check.
+    has one row per topic, so it is small by construction; it is broadcast
+    after its size is checked.
     """
     cat = catalog.select("topic", F.col("partitions").alias("_n"))
     parts = log_parts.withColumn("source", F.lit("log")).unionByName(
         commit_parts.withColumn("source", F.lit("commits"))
     )
-    j = parts.join(cat, "topic", "left")
+    j = join_small(parts, cat, ["topic"], "left")
     bad = F.col("_n").isNull() | (F.col("partition") < 0) | (F.col("partition") >= F.col("_n"))
     return j.where(bad).select("source", "topic", "partition", "rows")
