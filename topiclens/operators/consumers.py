@@ -133,3 +133,17 @@ def delivery_report(records: DataFrame) -> DataFrame:
     line = F.format_string(DELIVERY_FORMAT, decode_utf8("key"), decode_utf8("value"),
                            "partition", "offset")
     return records.select("topic", "partition", "offset", line.alias("line"))
+
+
+def commit_member_changes(commits: DataFrame) -> DataFrame:
+    """Commits made by a different member than the previous commit of the
+    same group partition (commit_ts, then offset order): hand-overs after a
+    rebalance, or two members committing for one partition."""
+    c = commits.distinct().select(*GROUP_PARTITION, "commit_ts", "committed_offset", "member_id")
+    day = F.floor(F.unix_micros("commit_ts") / F.lit(86_400_000_000))
+    d = previous_row(c, GROUP_PARTITION, ["commit_ts", "committed_offset", "member_id"], day,
+                     ["member_id", "commit_ts"])
+    changed = ~F.col("member_id").eqNullSafe(F.col("prev_member_id"))
+    return d.where(changed & F.col("prev_commit_ts").isNotNull()).select(
+        *GROUP_PARTITION, "commit_ts", "committed_offset", "member_id",
+        F.col("prev_member_id").alias("previous_member_id"))

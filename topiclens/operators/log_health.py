@@ -194,3 +194,15 @@ def topic_catalog_check(log_parts: DataFrame, commit_parts: DataFrame, catalog:
     j = join_small(parts, cat, ["topic"], "left")
     bad = F.col("_n").isNull() | (F.col("partition") < 0) | (F.col("partition") >= F.col("_n"))
     return j.where(bad).select("source", "topic", "partition", "rows")
+
+
+def topic_hourly_traffic(distinct: DataFrame) -> DataFrame:
+    """Per topic and UTC hour of record time: records, value bytes, NULL
+    values and distinct non-NULL keys, for capacity planning."""
+    hour = F.date_trunc("hour", F.col("timestamp"))
+    return distinct.groupBy("topic", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.countDistinct("key").alias("distinct_keys"),
+    )

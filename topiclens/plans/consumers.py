@@ -39,6 +39,12 @@ def position_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.position_rewinds(_commits(spark, base_dir))
 
 
+def commit_member_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits made by another member than the previous commit of the same
+    group partition."""
+    return C.commit_member_changes(_commits(spark, base_dir))
+
+
 def incremental_scan(spark: SparkSession, base_dir: str, group: str = "audit-tail",
                      topics: str = "lines.raw,messages.numbered", from_beginning: bool = False) -> DataFrame:
     """Records after group's saved positions (or all, from the beginning)."""

@@ -85,6 +85,11 @@ def partition_offset_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.partition_offset_stats(_distinct(spark, base_dir, ["key", "value", "timestamp"]))
 
 
+def topic_hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, bytes, NULL values and distinct keys per topic and hour."""
+    return H.topic_hourly_traffic(_distinct(spark, base_dir, ["key", "value", "timestamp"]))
+
+
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.offset_gaps(_distinct(spark, base_dir, []))
 
