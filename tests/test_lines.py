@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from topiclens.plans import lines as P
 from topiclens.session import work_dir
