@@ -98,3 +98,16 @@ def test_scans_and_codecs(spark, base_dir, log_pd):
                                    f"metadata(partition={r.partition}, offset={r.offset})")
     audit = P.audit_lines(spark, base_dir, "lines.raw").where(F.col("line").contains(",Key: null,")).count()
     assert audit == (log_pd[log_pd.topic == "lines.raw"].key.isna()).sum()
+
+
+def test_approx_distinct_large_cardinality(spark):
+    from topiclens.operators.sketches import approx_distinct
+
+    df = spark.range(0, 500_000, numPartitions=8).select((F.col("id") * 7919).cast("string").alias("w"))
+    est = approx_distinct(df.unionByName(df), "w", name="n").first()[0]
+    assert abs(est - 500_000) <= 0.02 * 500_000
+    grouped = {r.g: r.n for r in approx_distinct(
+        df.withColumn("g", F.length("w") % 2), "w", ["g"], "n").collect()}
+    exact = {r.g: r.c for r in df.withColumn("g", F.length("w") % 2).groupBy("g").agg(
+        F.countDistinct("w").alias("c")).collect()}
+    assert all(abs(grouped[g] - exact[g]) <= 0.02 * exact[g] for g in exact)

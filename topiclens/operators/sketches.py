@@ -7,33 +7,23 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.pyudf import HEAVY_SCHEMA, heavy_hitter_summary
 
-# Relative standard deviation asked of HyperLogLog++: 0.5% keeps the error
-# under 2% with very high probability.
-DISTINCT_RSD = 0.005
-
-
-def approx_top_words(token_rows: DataFrame, k: int = 100) -> DataFrame:
-    """Words whose count may reach N/k, with estimates within e = N/(10k).
-
-    Each partition keeps a Misra-Gries summary of 10k counters, so what is
-    shuffled is bounded by 10k rows per partition whatever the vocabulary.
-    Estimates never exceed the true count and fall short by less than e, so
-    keeping estimates of at least N/k - e returns every word with count at
-    least N/k and no word below N/k - e.
-    """
-    summaries = token_rows.select("token").mapInArrow(heavy_hitter_summary(10 * k), HEAVY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est"), F.sum("tokens").alias("tokens"))
-    n = merged.where(F.col("word").isNull()).agg(F.sum("tokens")).first()[0] or 0
-    e = n / (10 * k)
-    return merged.where(F.col("word").isNotNull() & (F.col("est") >= n / k - e)).select(
-        "word", F.col("est").cast("bigint").alias("est_count")
-    )
+# Distinct counts are estimated per disjoint hash slice of the values and
+# summed. Each slice's HyperLogLog++ sketch is small (2% relative standard
+# deviation, 4,096 registers); the slices' errors are independent, so the
+# sum's relative error is about 2% / sqrt(DISTINCT_SLICES) = 0.5%, well
+# inside a 2% bound. The slices also spread the final sketch merges over
+# DISTINCT_SLICES tasks instead of merging every partial sketch in one.
+DISTINCT_SLICES = 16
+SLICE_RSD = 0.02
 
 
 def approx_distinct(df: DataFrame, col: str, by: list[str] | None = None, name: str = "distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values of ``col``."""
-    est = F.approx_count_distinct(col, DISTINCT_RSD).cast("double").alias(name)
-    return df.groupBy(*by).agg(est) if by else df.agg(est)
+    """HyperLogLog++ estimate of distinct non-NULL values of ``col`` (per ``by``)."""
+    by = by or []
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(col), F.lit(DISTINCT_SLICES)))
+    per_slice = sliced.groupBy(*by, "_slice").agg(F.approx_count_distinct(col, SLICE_RSD).alias("_n"))
+    total = F.sum("_n").cast("double").alias(name)
+    return per_slice.groupBy(*by).agg(total) if by else per_slice.agg(total)
 
 
 def approx_size_quantiles(distinct: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
