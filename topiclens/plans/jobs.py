@@ -8,6 +8,8 @@ back as a table.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,27 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Start streaming queries with at most two state partitions per core.
+
+    A stateful query keeps one state store per shuffle partition and commits
+    each of them every micro-batch; the count is fixed by the checkpoint at
+    the first start. More partitions than twice the cores only add commit
+    overhead, so the setting is lowered to that for the duration of the run
+    (on a large cluster it is usually already lower) and then restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    cap = max(8, 2 * spark.sparkContext.defaultParallelism)
+    if int(before) > cap:
+        spark.conf.set(key, str(cap))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _log_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     return record_stream(spark, base_dir, [topic], LOG_FILE)
 
@@ -45,7 +68,8 @@ def word_count_job(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
     current count per word."""
     out = out or work_dir(spark, "counts-topic")
     ckpt = checkpoint or work_dir(spark, "word-count-ckpt")
-    J.start_word_count(_log_stream(spark, base_dir, topic), out, ckpt).awaitTermination()
+    with state_partitions(spark):
+        J.start_word_count(_log_stream(spark, base_dir, topic), out, ckpt).awaitTermination()
     return _counts_from(spark, out)
 
 
@@ -70,9 +94,11 @@ def resumed_count(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
     recs = _text_records(spark, base_dir, topic)
     first = F.col("timestamp") < F.to_timestamp(F.lit(cut))
     land_arrivals(recs, landing, first, [True])
-    J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
+    with state_partitions(spark):
+        J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
     land_arrivals(recs, landing, first, [False])
-    J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
+    with state_partitions(spark):
+        J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
     return _counts_from(spark, out)
 
 
@@ -87,7 +113,8 @@ def changelog_stream_updates(spark: SparkSession, base_dir: str, topic: str = "l
     days = [r[0] for r in recs.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
         land_arrivals(recs, landing, day, [d])
-        J.start_changelog_updates(record_stream(spark, landing), out, ckpt).awaitTermination()
+        with state_partitions(spark):
+            J.start_changelog_updates(record_stream(spark, landing), out, ckpt).awaitTermination()
     return spark.read.parquet(out).select(F.col("batch").cast("bigint"), "word", "count")
 
 
@@ -99,7 +126,8 @@ def envelope_unwrap_job(spark: SparkSession, base_dir: str, topic: str = "envelo
     out = out or work_dir(spark, "unwrapped")
     rejects = rejects or work_dir(spark, "envelope-rejects")
     ckpt = checkpoint or work_dir(spark, "unwrap-ckpt")
-    J.start_unwrap(_log_stream(spark, base_dir, topic), out, rejects, ckpt, strict).awaitTermination()
+    with state_partitions(spark):
+        J.start_unwrap(_log_stream(spark, base_dir, topic), out, rejects, ckpt, strict).awaitTermination()
     return spark.read.parquet(out).select(*RECORD_ID, decode_utf8("key").alias("key"), "value")
 
 
@@ -108,10 +136,11 @@ def fan_out_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw"
     with its own checkpoint, so each sees every record."""
     counts_out, unwrap_out = work_dir(spark, "fan-counts"), work_dir(spark, "fan-unwrapped")
     rejects = work_dir(spark, "fan-rejects")
-    q1 = J.start_word_count(_log_stream(spark, base_dir, topic), counts_out, work_dir(spark, "fan-wc-ckpt"))
-    q2 = J.start_unwrap(_log_stream(spark, base_dir, topic), unwrap_out, rejects, work_dir(spark, "fan-uw-ckpt"))
-    q1.awaitTermination()
-    q2.awaitTermination()
+    with state_partitions(spark):
+        q1 = J.start_word_count(_log_stream(spark, base_dir, topic), counts_out, work_dir(spark, "fan-wc-ckpt"))
+        q2 = J.start_unwrap(_log_stream(spark, base_dir, topic), unwrap_out, rejects, work_dir(spark, "fan-uw-ckpt"))
+        q1.awaitTermination()
+        q2.awaitTermination()
     wc = _counts_from(spark, counts_out).select(
         F.lit("word_count").alias("job"), "word", "count",
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
@@ -127,8 +156,9 @@ def entity_state_upsert_job(spark: SparkSession, base_dir: str, topic: str = "en
     """Stream envelopes and merge each micro-batch's entries into the
     current-state table per entity."""
     state = VersionedTable(spark, table, "entity-state", key="entity_key", order=E.ENTITY_ORDER)
-    J.start_entity_upsert(_log_stream(spark, base_dir, topic), state,
-                          work_dir(spark, "entity-ckpt")).awaitTermination()
+    with state_partitions(spark):
+        J.start_entity_upsert(_log_stream(spark, base_dir, topic), state,
+                              work_dir(spark, "entity-ckpt")).awaitTermination()
     return state.read().select(*E.ENTITY_COLUMNS)
 
 
@@ -140,7 +170,8 @@ def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_ingest_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Publish every dropped line once as a keyless record."""
     out = out or work_dir(spark, "lines-topic")
-    J.start_line_ingest(_line_stream(spark, base_dir), out, work_dir(spark, "lines-ckpt")).awaitTermination()
+    with state_partitions(spark):
+        J.start_line_ingest(_line_stream(spark, base_dir), out, work_dir(spark, "lines-ckpt")).awaitTermination()
     return spark.read.parquet(out).select("file_name", "line_no", "key", "value")
 
 
@@ -148,6 +179,7 @@ def keyed_line_ingest_job(spark: SparkSession, base_dir: str, sep: str = ":", st
                           out: str | None = None) -> DataFrame:
     """Publish every dropped line once as a keyed record split at ``sep``."""
     out = out or work_dir(spark, "keyed-lines-topic")
-    J.start_line_ingest(_line_stream(spark, base_dir), out, work_dir(spark, "keyed-lines-ckpt"),
-                        keyed=True, sep=sep, strict=strict).awaitTermination()
+    with state_partitions(spark):
+        J.start_line_ingest(_line_stream(spark, base_dir), out, work_dir(spark, "keyed-lines-ckpt"),
+                            keyed=True, sep=sep, strict=strict).awaitTermination()
     return spark.read.parquet(out).select("file_name", "line_no", "key", "value")
