@@ -50,3 +50,30 @@ def test_fan_out_parts_equal_single_jobs(spark, base_dir):
     env = fan[fan.job == "envelope"]
     lines = {(r.partition, r.offset): r.lines for r in envelopes.envelope_body_lines(spark, base_dir).collect()}
     assert dict(zip(zip(env.partition, env.offset), env.value)) == lines
+
+
+def test_envelope_source_summary(spark, base_dir, log_pd):
+    import datetime as dt
+    import re
+
+    env = log_pd[log_pd.topic == "envelopes.raw"]
+    want = {}
+    for r in env.itertuples():
+        if envelope_status(r.value) != "ok":
+            continue
+        doc = json.loads(decode(r.value))
+        h = doc["header"] or {}
+        k = (h.get("source_system"), h.get("target_system"), h.get("table_name"))
+        k = tuple(None if v is None else (v if isinstance(v, str) else json.dumps(v)) for v in k)
+        t = h.get("tx_times")
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(\d{2}):(\d{2}):(\d{2})", t) if isinstance(t, str) else None
+        ts = dt.datetime(*map(int, m.groups())) if m else None
+        e = want.setdefault(k, [0, 0, None, None])
+        e[0] += 1
+        e[1] += len(doc["Body"])
+        if ts is not None:
+            e[2] = ts if e[2] is None else min(e[2], ts)
+            e[3] = ts if e[3] is None else max(e[3], ts)
+    got = {(r.source_system, r.target_system, r.table_name): [r.envelopes, r.entries, r.first_tx_time, r.last_tx_time]
+           for r in envelopes.envelope_source_summary(spark, base_dir).collect()}
+    assert got == want

@@ -265,3 +265,24 @@ def field_paths(good: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("p.path").alias("path"), F.col("p.type").alias("type")).agg(
         F.count(F.lit(1)).alias("entries")
     )
+
+
+def source_summary(good: DataFrame) -> DataFrame:
+    """Per (source_system, target_system, table_name) of the header: good
+    envelopes, Body entries, and the first and last header tx_times read as
+    ``yyyy-MM-ddHH:mm:ss`` (unreadable times are left out)."""
+    h = F.col("header")
+    tx = _ntz_from_parts(F.try_variant_get(h, "$.tx_times", "string"), TX_TIMES, False)
+    d = good.select(
+        F.try_variant_get(h, "$.source_system", "string").alias("source_system"),
+        F.try_variant_get(h, "$.target_system", "string").alias("target_system"),
+        F.try_variant_get(h, "$.table_name", "string").alias("table_name"),
+        F.size("body").alias("n"),
+        tx.alias("tx"),
+    )
+    return d.groupBy("source_system", "target_system", "table_name").agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.sum("n").cast("bigint").alias("entries"),
+        F.min("tx").alias("first_tx_time"),
+        F.max("tx").alias("last_tx_time"),
+    )

@@ -51,6 +51,11 @@ def envelope_status_summary(spark: SparkSession, base_dir: str, topic: str = ENV
     return E.status_summary(E.parse_envelopes(envelope_records(spark, base_dir, topic)))
 
 
+def envelope_source_summary(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Good envelopes and entries per upstream system, target and table."""
+    return E.source_summary(_good(spark, base_dir, topic))
+
+
 def envelope_header(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
     return E.envelope_header(_good(spark, base_dir, topic))
 
