@@ -37,3 +37,20 @@ def test_scan_reads_only_needed_columns(spark, base_dir):
     p = _plan(records.partition_offset_stats(spark, base_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", p).group(1)
     assert "headers" not in schema and "timestamp_type" not in schema
+
+
+def test_offset_windows_never_span_a_whole_partition(spark, base_dir):
+    """Row-level windows partition by the offset block too; windows that
+    partition by (topic, partition) alone only run over block summaries."""
+    from topiclens.plans import consumers
+
+    seen = 0
+    for df in (records.offset_gaps(spark, base_dir), records.late_records(spark, base_dir),
+               consumers.position_rewinds(spark, base_dir)):
+        for line in _plan(df).splitlines():
+            m = re.search(r"Window \[.*\], \[([^\]]*)\], \[([^\]]*)\]\s*$", line)
+            if m:
+                seen += 1
+                part, order = m.groups()
+                assert "_blk" in part or order.startswith("_blk"), line
+    assert seen >= 6
