@@ -91,7 +91,7 @@ def invalid_utf8_records(distinct: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def hot_keys(distinct: DataFrame, k: int = 10, salt: int = 64) -> DataFrame:
+def hot_keys(distinct: DataFrame, k: int = 10, salt: int = 256) -> DataFrame:
     """The ``k`` most frequent non-NULL keys per topic, with their share of
     the topic's records.
 
@@ -114,15 +114,16 @@ def hot_keys(distinct: DataFrame, k: int = 10, salt: int = 64) -> DataFrame:
                       (F.col("records") / F.col("_all")).alias("share"))
 
 
-def length_percentile(hist: DataFrame, keys: list[str], q: float, name: str) -> DataFrame:
-    """From a histogram ``keys + [len, n]``: the least length L with at least
-    fraction ``q`` of values at most L (exact)."""
+def length_percentiles(hist: DataFrame, keys: list[str], qs: dict[str, float]) -> DataFrame:
+    """From a histogram ``keys + [len, n]``: for each name -> q, the least
+    length L with at least fraction q of values at most L (exact)."""
     w = Window.partitionBy(*keys).orderBy("len").rowsBetween(Window.unboundedPreceding, 0)
     tot = Window.partitionBy(*keys)
     h = hist.withColumn("_cum", F.sum("n").over(w)).withColumn("_tot", F.sum("n").over(tot))
-    return h.where(F.col("_cum") >= F.lit(q) * F.col("_tot")).groupBy(*keys).agg(
-        F.min("len").alias(name)
-    )
+    return h.groupBy(*keys).agg(*[
+        F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_tot"), F.col("len"))).alias(name)
+        for name, q in qs.items()
+    ])
 
 
 def message_size_stats(distinct: DataFrame) -> DataFrame:
@@ -141,10 +142,8 @@ def message_size_stats(distinct: DataFrame) -> DataFrame:
         F.avg("len").alias("avg_bytes"),
     )
     hist = d.where(F.col("len").isNotNull()).groupBy("topic", "len").agg(F.count(F.lit(1)).alias("n"))
-    out = base
-    for q, name in ((0.5, "p50_bytes"), (0.99, "p99_bytes")):
-        out = out.join(length_percentile(hist, ["topic"], q, name), "topic", "left")
-    return out
+    pct = length_percentiles(hist, ["topic"], {"p50_bytes": 0.5, "p99_bytes": 0.99})
+    return base.join(pct, "topic", "left")
 
 
 def header_keys_profile(distinct: DataFrame) -> DataFrame:

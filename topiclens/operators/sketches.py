@@ -66,6 +66,5 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 42) -
     h = F.xxhash64("topic", "partition", "offset", F.lit(seed))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     kept = records.where(u < F.lit(fraction))
-    return kept.dropDuplicates(["topic", "partition", "offset"]).select(
-        "topic", "partition", "offset", "key", "value", "timestamp"
-    )
+    cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    return kept.select(*cols).distinct()

@@ -22,8 +22,13 @@ def strip_cr(line: Column) -> Column:
 
 def distinct_lines(drops: DataFrame) -> DataFrame:
     """Each (file_name, line_no) once, with ``text`` = the line without one
-    trailing carriage return."""
-    d = drops.dropDuplicates(LINE_ID)
+    trailing carriage return.
+
+    Rows sharing a (file_name, line_no) are copies of one line, so in batch
+    equal rows are removed with a hash aggregation; a stream keeps only the
+    line identities in its state.
+    """
+    d = drops.dropDuplicates(LINE_ID) if drops.isStreaming else drops.distinct()
     return d.withColumn("text", strip_cr(F.col("line")))
 
 
