@@ -77,3 +77,70 @@ def test_envelope_source_summary(spark, base_dir, log_pd):
     got = {(r.source_system, r.target_system, r.table_name): [r.envelopes, r.entries, r.first_tx_time, r.last_tx_time]
            for r in envelopes.envelope_source_summary(spark, base_dir).collect()}
     assert got == want
+
+
+def _ok_entries(log_pd):
+    env = log_pd[log_pd.topic == "envelopes.raw"]
+    for r in env.itertuples():
+        if envelope_status(r.value) != "ok":
+            continue
+        doc = json.loads(decode(r.value))
+        for pos, e in enumerate(doc["Body"]):
+            if isinstance(e, dict):
+                yield r, doc.get("header") or {}, pos, e
+
+
+def test_typed_fields_whole_table(spark, base_dir, log_pd):
+    def get(e, *path):
+        for k in path:
+            e = e.get(k) if isinstance(e, dict) else None
+        return e
+
+    def as_int(x, bits):
+        ok = isinstance(x, int) and not isinstance(x, bool) and -(2 ** (bits - 1)) <= x < 2 ** (bits - 1)
+        return x if ok else None
+
+    want = {}
+    for r, _, pos, e in _ok_entries(log_pd):
+        want[(r.partition, r.offset, pos)] = (
+            as_int(get(e, "entry_id"), 64), get(e, "entity_key"), get(e, "entity_id"), get(e, "field_values", "Status"),
+            get(e, "field_values", "Completed"), as_int(get(e, "field_values", "MaxNumAutoRetries"), 32),
+            as_int(get(e, "field_values", "StatusUpdated"), 64), get(e, "location"), get(e, "tags"))
+    got = {(r.partition, r.offset, r.pos): (r.entry_id, r.entity_key, r.entity_id, r.status, r.completed, r.max_retries,
+                                           r.status_updated, r.location, r.tags)
+           for r in envelopes.envelope_typed_fields(spark, base_dir).collect()}
+    assert got == want
+
+
+def test_time_fields_whole_table(spark, base_dir, log_pd):
+    import datetime as dt
+    import re
+
+    def ntz(text, pattern, millis):
+        m = re.fullmatch(pattern, text) if isinstance(text, str) else None
+        if not m:
+            return None
+        g = list(map(int, m.groups()))
+        try:
+            return dt.datetime(*g[:6], g[6] * 1000 if millis else 0)
+        except ValueError:
+            return None
+
+    want = {}
+    for r, h, pos, e in _ok_entries(log_pd):
+        tid = h.get("transaction_id")
+        t = e.get("time")
+        inst = None
+        if isinstance(t, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})", t):
+            inst = dt.datetime.fromisoformat(t).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        ms = (e.get("field_values") or {}).get("StatusUpdated")
+        upd = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms) if isinstance(ms, int) else None
+        want[(r.partition, r.offset, pos)] = (
+            ntz(h.get("tx_times"), r"(\d{4})-(\d{2})-(\d{2})(\d{2}):(\d{2}):(\d{2})", False),
+            ntz(tid[:17] if isinstance(tid, str) and len(tid) >= 17 else None,
+                r"(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{3})", True),
+            inst, upd)
+    utc = lambda x: None if x is None else x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    got = {(r.partition, r.offset, r.pos): (r.tx_time, r.tx_id_time, utc(r.entry_time), utc(r.updated))
+           for r in envelopes.envelope_time_fields(spark, base_dir).collect()}
+    assert got == want
