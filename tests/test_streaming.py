@@ -91,3 +91,10 @@ def test_state_table_skips_a_half_written_version(spark):
     os.remove(f"{t.path}/delta=000002/_SUCCESS")
     t.merge_latest(spark.createDataFrame([("a", 2, "y")], "k string, o int, v string"), "k", ["o"])
     assert [tuple(r) for r in t.read().collect()] == [("a", 2, "y")]
+
+
+def test_word_count_without_copy_state(spark):
+    landing, out, ckpt = (work_dir(spark, n) for n in ("land", "topic", "ckpt"))
+    _land(spark, landing, "t", 0, ["a b", "b"])
+    J.start_word_count(record_stream(spark, landing), out, ckpt, dedupe=False).awaitTermination()
+    assert {r.word: r["count"] for r in J.read_changelog_table(spark, out).collect()} == {"a": 1, "b": 2}

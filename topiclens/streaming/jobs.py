@@ -21,12 +21,22 @@ def _run(writer, checkpoint: str, once: bool = True):
     return w.start()
 
 
-def running_counts(records: DataFrame) -> DataFrame:
-    """Streaming word counts over all time: copies of a record are dropped
-    (state keyed by record identity) and there is no window or watermark, so
+def unique_records(records: DataFrame, columns: list[str], dedupe: bool = True) -> DataFrame:
+    """The stream's records with copies dropped (state keyed by record
+    identity, kept without expiry so no record is ever taken for late).
+
+    A broker never delivers the same stored record twice to one reader, so
+    pass ``dedupe=False`` for such a source to skip that state; replays of
+    an exported log, which may hold copies, need it.
+    """
+    rows = records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
+    return rows.dropDuplicates(RECORD_ID) if dedupe else rows
+
+
+def running_counts(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Streaming word counts over all time, with no window or watermark, so
     nothing expires and no record is late."""
-    distinct = records.select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
-    return W.word_count(W.tokenize(distinct, keep=[]))
+    return W.word_count(W.tokenize(unique_records(records, ["value"], dedupe), keep=[]))
 
 
 def _batch_done(spark: SparkSession, path: str) -> bool:
@@ -64,10 +74,10 @@ def changelog_writer(out: str, topic: str, partitions: int):
 
 
 def start_word_count(records: DataFrame, out: str, checkpoint: str, topic: str = "counts.out",
-                     partitions: int = 4, once: bool = True):
+                     partitions: int = 4, once: bool = True, dedupe: bool = True):
     """Start the word-count job: running counts published as a changelog
     topic, one update per changed word per micro-batch."""
-    q = running_counts(records).writeStream.outputMode("update").foreachBatch(
+    q = running_counts(records, dedupe).writeStream.outputMode("update").foreachBatch(
         changelog_writer(out, topic, partitions))
     return _run(q, checkpoint, once)
 
@@ -124,8 +134,9 @@ def unwrap_writer(out: str, rejects: str, strict: bool = False):
 
 
 def start_unwrap(records: DataFrame, out: str, rejects: str, checkpoint: str, strict: bool = False,
-                 once: bool = True):
-    distinct = records.select(*RECORD_ID, "key", "value").dropDuplicates(RECORD_ID)
+                 once: bool = True, dedupe: bool = True):
+    """Start the envelope-unwrapping job (see :func:`unwrap_writer`)."""
+    distinct = unique_records(records, ["key", "value"], dedupe)
     q = distinct.writeStream.outputMode("append").foreachBatch(unwrap_writer(out, rejects, strict))
     return _run(q, checkpoint, once)
 
@@ -173,8 +184,7 @@ def per_record_counts(records: DataFrame) -> DataFrame:
 
     from topiclens.functions.pyudf import PER_RECORD_SCHEMA, PER_RECORD_STATE, count_each_occurrence
 
-    distinct = records.select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
-    toks = W.tokenize(distinct, keep=[]).select(F.col("token").alias("word"))
+    toks = W.tokenize(unique_records(records, ["value"]), keep=[]).select(F.col("token").alias("word"))
     return toks.groupBy("word").applyInPandasWithState(
         count_each_occurrence, PER_RECORD_SCHEMA, PER_RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
 
