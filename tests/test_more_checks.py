@@ -1,10 +1,28 @@
 import collections
 import json
+import os
+
+import pyarrow.parquet as pq
+import pytest
 
 from brute import decode, envelope_status
 from topiclens.plans import envelopes, jobs, records, words
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base_dir(request):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} table folder")
+    return path
+
+
+@pytest.fixture(scope="module")
+def log_pd(base_dir):
+    t = pq.read_table(os.path.join(base_dir, "topic_log.parquet")).to_pandas()
+    return t.drop_duplicates(["topic", "partition", "offset"]).reset_index(drop=True)
+
+
 def test_audit_lines_whole_table(spark, base_dir, log_pd):
     topics = ["lines.raw", "envelopes.raw", "messages.numbered"]
     sel = log_pd[log_pd.topic.isin(topics)]
@@ -144,3 +162,100 @@ def test_time_fields_whole_table(spark, base_dir, log_pd):
     got = {(r.partition, r.offset, r.pos): (r.tx_time, r.tx_id_time, utc(r.entry_time), utc(r.updated))
            for r in envelopes.envelope_time_fields(spark, base_dir).collect()}
     assert got == want
+
+
+def _kind(v):
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    return "number"
+
+
+def test_body_row_kinds_whole_table(spark, base_dir, log_pd):
+    want = {}
+    env = log_pd[log_pd.topic == "envelopes.raw"]
+    for r in env.itertuples():
+        if envelope_status(r.value) == "ok":
+            for pos, e in enumerate(json.loads(decode(r.value))["Body"]):
+                want[(r.partition, r.offset, pos)] = _kind(e)
+    got = {(r.partition, r.offset, r.pos): r.kind for r in envelopes.envelope_body_rows(spark, base_dir).collect()}
+    assert got == want
+
+
+def test_field_paths_whole_table(spark, base_dir, log_pd):
+    def walk(v, path, out):
+        if isinstance(v, dict):
+            if not v:
+                out.add((path, "object"))
+            for k, x in v.items():
+                walk(x, k if path == "" else path + "." + k, out)
+        elif isinstance(v, list):
+            if not v:
+                out.add((path, "array"))
+            for x in v:
+                walk(x, path + "[*]", out)
+        else:
+            t = {type(None): "null", bool: "boolean", int: "integer", float: "decimal", str: "string"}[type(v)]
+            out.add((path, t))
+
+    want = collections.Counter()
+    for _, _, _, e in _ok_entries(log_pd):
+        seen = set()
+        walk(e, "", seen)
+        want.update(seen)
+    got = {(r.path, r.type): r.entries for r in envelopes.envelope_field_paths(spark, base_dir).collect()}
+    assert got == dict(want)
+
+
+def test_header_batch_size_and_dedupe_whole_table(spark, base_dir, log_pd):
+    import re
+
+    env = log_pd[log_pd.topic == "envelopes.raw"]
+    hdr, bad = {}, {}
+    first = {}
+    for r in env.itertuples():
+        if envelope_status(r.value) != "ok":
+            continue
+        doc = json.loads(decode(r.value))
+        h = doc["header"]
+        text = lambda v: None if v is None else (v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))
+        hdr[(r.partition, r.offset)] = None if h is None else {k: text(v) for k, v in h.items()}
+        bs = None if h is None else text(h.get("batch_size"))
+        n = len(doc["Body"])
+        if bs is None or not re.fullmatch(r"[+-]?[0-9]+", bs) or int(bs) != n:
+            bad[(r.partition, r.offset)] = (bs, n)
+        for pos, e in enumerate(doc["Body"]):
+            eid = e.get("entry_id") if isinstance(e, dict) else None
+            if isinstance(eid, int) and not isinstance(eid, bool) and -2**63 <= eid < 2**63:
+                k = (r.timestamp, r.partition, r.offset, pos)
+                f, c = first.get(eid, (None, 0))
+                first[eid] = (k if f is None or k < f else f, c + 1)
+    got_h = {(r.partition, r.offset): r.header for r in envelopes.envelope_header(spark, base_dir).collect()}
+    assert got_h == hdr
+    got_b = {(r.partition, r.offset): (r.batch_size, r.entries) for r in envelopes.envelope_batch_size_check(spark, base_dir).collect()}
+    assert got_b == bad
+    got_d = {r.entry_id: (r.first_partition, r.first_offset, r.first_pos, r.copies)
+             for r in envelopes.envelope_entry_dedupe(spark, base_dir).collect()}
+    assert got_d == {eid: (k[1], k[2], k[3], c) for eid, (k, c) in first.items()}
+
+
+def test_entity_state_whole_table(spark, base_dir, log_pd):
+    best = {}
+    for r, _, pos, e in _ok_entries(log_pd):
+        key = e.get("entity_key")
+        if not isinstance(key, str):
+            continue
+        fv = e.get("field_values") if isinstance(e.get("field_values"), dict) else {}
+        su = fv.get("StatusUpdated") if isinstance(fv.get("StatusUpdated"), int) else None
+        order = (su is not None, su or 0, r.timestamp, r.partition, r.offset, pos)
+        row = (e.get("entry_id"), fv.get("Status"), fv.get("Completed"), su, r.partition, r.offset, pos)
+        if key not in best or order > best[key][0]:
+            best[key] = (order, row)
+    got = {r.entity_key: (r.entry_id, r.status, r.completed, r.status_updated, r.partition, r.offset, r.pos)
+           for r in envelopes.entity_current_state(spark, base_dir).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
