@@ -259,3 +259,56 @@ def test_entity_state_whole_table(spark, base_dir, log_pd):
     got = {r.entity_key: (r.entry_id, r.status, r.completed, r.status_updated, r.partition, r.offset, r.pos)
            for r in envelopes.entity_current_state(spark, base_dir).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def _tokens_of(v):
+    from brute import tokens
+
+    return tokens(decode(v))
+
+
+def test_changelog_compacted_values(spark, base_dir, log_pd):
+    import datetime as dt
+
+    recs = log_pd[log_pd.topic == "lines.raw"]
+    per = collections.Counter()
+    for v, ts in zip(recs.value, recs.timestamp):
+        hour = ts.to_pydatetime().astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        for t in _tokens_of(v):
+            per[(hour, t)] += 1
+    running, want = collections.Counter(), {}
+    for (hour, word) in sorted(per):
+        running[word] += per[(hour, word)]
+        want[(hour, word)] = running[word]
+    got = {(r.batch.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.batch.tzinfo else r.batch, r.word): r["count"]
+           for r in words.changelog_compacted(spark, base_dir).collect()}
+    assert got == want
+
+
+def test_count_scan_sink_and_dedupe(spark, base_dir, log_pd):
+    cl = log_pd[log_pd.topic == "counts.changelog"]
+    want = {(r.partition, r.offset): (decode(r.key), int.from_bytes(r.value, "big", signed=True)
+                                      if r.value is not None and len(r.value) == 8 else None) for r in cl.itertuples()}
+    got = {(r.partition, r.offset): (r.word, r["count"]) for r in words.count_topic_scan(spark, base_dir).collect()}
+    assert got == want
+    counts = {r.word: r["count"] for r in words.word_count(spark, base_dir).collect()}
+    sink = {bytes(r.key).decode(): int.from_bytes(r.value, "big", signed=True)
+            for r in records.count_changelog_sink(spark, base_dir).collect()}
+    assert sink == counts
+    raw = pq.read_table(os.path.join(base_dir, "topic_log.parquet")).to_pandas()
+    copies = raw.groupby(["topic", "partition", "offset"]).size().to_dict()
+    got_d = {(r.topic, r.partition, r.offset): r.copies for r in records.dedupe_records(spark, base_dir).collect()}
+    assert got_d == copies
+
+
+def test_streaming_jobs_equal_batch(spark, base_dir):
+    from topiclens.plans import lines
+
+    wc = {r.word: r["count"] for r in jobs.word_count_job(spark, base_dir).collect()}
+    assert wc == {r.word: r["count"] for r in words.word_count(spark, base_dir).collect()}
+    rc = {r.word: r["count"] for r in jobs.running_count(spark, base_dir).collect()}
+    assert rc == wc
+    li = sorted(tuple(r) for r in jobs.line_ingest_job(spark, base_dir).collect())
+    assert li == sorted(tuple(r) for r in lines.ingest_lines(spark, base_dir).collect())
+    kl = sorted(tuple(r) for r in jobs.keyed_line_ingest_job(spark, base_dir).collect())
+    assert kl == sorted(tuple(r) for r in lines.ingest_keyed_lines(spark, base_dir).collect())
