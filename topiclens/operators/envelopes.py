@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.json import envelope_status as _status_expr
 from topiclens.functions.json import json_kind, json_wrappers, render, single_json
-from topiclens.functions.pyudf import json_paths_udf
+from topiclens.functions.pyudf import PATH_COUNT_SCHEMA, json_path_counts
 from topiclens.functions.text import decode_utf8
 
 ID = ["topic", "partition", "offset"]
@@ -257,15 +257,13 @@ def entry_dedupe(good: DataFrame) -> DataFrame:
 def field_paths(good: DataFrame) -> DataFrame:
     """How many object entries carry each (path, JSON type).
 
-    The walk over an entry's tree runs in an Arrow-batched Python function
-    (its depth is not known in advance); the counting is a Spark aggregation.
+    The walk over an entry's tree runs in Python over Arrow batches (its
+    depth is not known in advance) and counts the pairs within each task;
+    Spark adds up the per-task counts.
     """
-    ent = object_entries(good, keep=[])
-    pairs = ent.select(F.explode(json_paths_udf(F.to_json("entry"))).alias("p"))
-    return pairs.groupBy(F.col("p.path").alias("path"), F.col("p.type").alias("type")).agg(
-        F.count(F.lit(1)).alias("entries")
-    )
-
+    texts = object_entries(good, keep=[]).select(F.to_json("entry").alias("j"))
+    pairs = texts.mapInArrow(json_path_counts, PATH_COUNT_SCHEMA)
+    return pairs.groupBy("path", "type").agg(F.sum("entries").cast("bigint").alias("entries"))
 
 def source_summary(good: DataFrame) -> DataFrame:
     """Per (source_system, target_system, table_name) of the header: good
