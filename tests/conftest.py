@@ -17,6 +17,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tests-warehouse-"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -54,3 +54,23 @@ def test_offset_windows_never_span_a_whole_partition(spark, base_dir):
                 part, order = m.groups()
                 assert "_blk" in part or order.startswith("_blk"), line
     assert seen >= 6
+
+
+def test_log_bucketed_by_identity_needs_no_copy_shuffle(spark, base_dir):
+    from pyspark.sql import functions as F
+
+    from topiclens.operators import words as W
+    from topiclens.sources import record_log as R
+
+    name = "topic_log_by_identity"
+    spark.read.parquet(f"{base_dir}/topic_log.parquet").write.bucketBy(
+        8, "topic", "partition", "offset").saveAsTable(name)
+    try:
+        recs = R.distinct_records(spark.table(name).where(F.col("topic") == "lines.raw")
+                                  .select("topic", "partition", "offset", "value"))
+        assert _exchanges(_plan(recs)) == 0
+        counts = W.word_count(W.tokenize(recs, keep=[]))
+        assert _exchanges(_plan(counts)) == 1
+        assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, words.word_count(spark, base_dir).collect()))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
