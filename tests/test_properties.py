@@ -75,3 +75,23 @@ def test_parsed_flag_matches_strict_parser(spark, docs):
     recs = _records(spark, docs)
     got = {r.offset: r.p for r in E.parse_envelopes(recs).select("offset", F.col("doc").isNotNull().alias("p")).collect()}
     assert got == {i: strict_json(d)[0] for i, d in enumerate(docs)}
+
+
+@SETTINGS
+@given(offsets=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 300), st.integers(-50, 50)), min_size=1, max_size=60,
+                        unique_by=lambda t: (t[0], t[1])),
+       width=st.integers(1, 40))
+def test_block_helpers_match_plain_order(spark, offsets, width):
+    from topiclens.operators.ordered import dense_position, max_before, previous_row
+
+    df = spark.createDataFrame(offsets, "p int, o long, v long")
+    blk = F.floor(F.col("o") / width)
+    prev = {(r.p, r.o): r.prev_v for r in previous_row(df, ["p"], ["o"], blk, ["v"]).collect()}
+    mx = {(r.p, r.o): r.m for r in max_before(df, ["p"], ["o"], blk, "v", "m").collect()}
+    pos = {(r.p, r.o): r.position for r in dense_position(df, ["p"], ["o"], blk).collect()}
+    for p in {t[0] for t in offsets}:
+        seq = sorted((o, v) for q, o, v in offsets if q == p)
+        for i, (o, v) in enumerate(seq):
+            assert prev[(p, o)] == (seq[i - 1][1] if i else None)
+            assert mx[(p, o)] == (max(x for _, x in seq[:i]) if i else None)
+            assert pos[(p, o)] == i
