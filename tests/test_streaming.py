@@ -98,3 +98,22 @@ def test_word_count_without_copy_state(spark):
     _land(spark, landing, "t", 0, ["a b", "b"])
     J.start_word_count(record_stream(spark, landing), out, ckpt, dedupe=False).awaitTermination()
     assert {r.word: r["count"] for r in J.read_changelog_table(spark, out).collect()} == {"a": 1, "b": 2}
+
+
+def test_state_table_removes_only_its_own_superseded_versions(spark):
+    from topiclens.sources.tables import VersionedTable, list_dirs
+
+    t = VersionedTable(spark, None, "state-gc", key="k", order=["o"], compact_every=2)
+    schema = "k string, o int, v string"
+    for i in range(12):
+        t.merge_latest(spark.createDataFrame([(f"k{i % 3}", i, f"v{i}")], schema), "k", ["o"])
+    dirs = sorted(list_dirs(spark, t.path))
+    assert len([d for d in dirs if d.startswith("base=")]) == 2
+    assert sorted(tuple(r) for r in t.read().collect()) == [("k0", 9, "v9"), ("k1", 10, "v10"), ("k2", 11, "v11")]
+    # a second writer's versions are left alone
+    other = VersionedTable(spark, t.path, key="k", order=["o"], compact_every=2)
+    for i in range(12, 18):
+        other.merge_latest(spark.createDataFrame([("k0", i, f"v{i}")], schema), "k", ["o"])
+    after = set(list_dirs(spark, t.path))
+    assert set(dirs) <= after
+    assert sorted(tuple(r) for r in other.read().collect())[0] == ("k0", 17, "v17")

@@ -64,6 +64,8 @@ class VersionedTable:
         self.key = key
         self.order = order
         self.compact_every = compact_every
+        # Versions written by this object; only these are ever removed.
+        self._written: list[tuple[int, str]] = []
 
     def _committed(self) -> list[tuple[int, str]]:
         out = []
@@ -100,8 +102,26 @@ class VersionedTable:
         nxt = max(nums) + 1 if nums else 1
         path = f"{self.path}/{kind}={nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.append((nxt, path))
         return path
 
+    def _drop_superseded(self) -> None:
+        """Remove versions this object wrote that two newer bases supersede.
+
+        The latest base and the one before it (with its deltas) stay, so a
+        reader that listed the folder just before a compaction still finds
+        its files; versions written by anyone else are never touched.
+        """
+        bases = [n for n, d in self._committed() if d.startswith("base=")]
+        if len(bases) < 2:
+            return
+        keep_from = bases[-2]
+        fs, _ = _fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        for n, path in [w for w in self._written if w[0] < keep_from]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+        self._written = [w for w in self._written if w[0] >= keep_from]
+
     def merge_latest(self, updates: DataFrame, key: str, order: list[str]) -> str:
         """Upsert: per ``key`` the row with the greatest ``order`` wins among
         the stored rows and ``updates`` (same columns)."""
@@ -110,4 +130,5 @@ class VersionedTable:
         path = self._write(self._fold(updates), "base" if not live else "delta")
         if len(live) >= self.compact_every:
             path = self._write(self.read(), "base")
+            self._drop_superseded()
         return path
