@@ -102,6 +102,7 @@ def body_rows(good: DataFrame) -> DataFrame:
 
 
 def is_object(v: Column) -> Column:
+    """True when the variant is a JSON object."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 

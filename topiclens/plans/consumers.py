@@ -27,15 +27,18 @@ def _distinct(spark: SparkSession, base_dir: str, topics: list[str] | None = Non
 
 
 def latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each group's position (latest commit) in every partition it committed for."""
     return C.latest_positions(_commits(spark, base_dir))
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each group is behind the end of each partition it reads."""
     pos = C.latest_positions(_commits(spark, base_dir))
     return C.consumer_lag(pos, _distinct(spark, base_dir, columns=R.RECORD_ID))
 
 
 def position_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits that moved a group's position backwards."""
     return C.position_rewinds(_commits(spark, base_dir))
 
 

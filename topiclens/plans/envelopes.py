@@ -14,6 +14,7 @@ ENVELOPE_TOPIC = "envelopes.raw"
 
 
 def envelope_records(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Distinct records of the envelope topic."""
     configure(spark)
     return text_topic(read_records(spark, base_dir), topic, ["key", "value", "timestamp"])
 
@@ -57,35 +58,43 @@ def envelope_source_summary(spark: SparkSession, base_dir: str, topic: str = ENV
 
 
 def envelope_header(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """The header of each good envelope as a map and as named fields."""
     return E.envelope_header(_good(spark, base_dir, topic))
 
 
 def envelope_body_lines(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Each good envelope's Body entries rendered and joined by line feeds."""
     return E.body_lines(_good(spark, base_dir, topic))
 
 
 def envelope_body_rows(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """One row per Body entry of each good envelope, with position, kind and rendering."""
     return E.body_rows(_good(spark, base_dir, topic))
 
 
 def envelope_typed_fields(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Named fields of each object entry as typed columns."""
     return E.typed_fields(E.object_entries(_good(spark, base_dir, topic)))
 
 
 def envelope_time_fields(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """The four time encodings of each object entry as timestamps."""
     ent = E.object_entries(_good(spark, base_dir, topic), keep=E.ID + ["header"])
     return E.time_fields(ent)
 
 
 def envelope_batch_size_check(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Good envelopes whose header batch_size is not their entry count."""
     return E.batch_size_check(_good(spark, base_dir, topic))
 
 
 def envelope_entry_dedupe(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """One row per entry id with its first occurrence and number of copies."""
     return E.entry_dedupe(_good(spark, base_dir, topic))
 
 
 def envelope_field_paths(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """How many object entries carry each field path and JSON type."""
     return E.field_paths(_good(spark, base_dir, topic))
 
 

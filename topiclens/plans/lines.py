@@ -16,16 +16,20 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dropped line once, as a record with a NULL key."""
     return L.ingest_lines(_lines(spark, base_dir))
 
 
 def ingest_keyed_lines(spark: SparkSession, base_dir: str, sep: str = ":", strict: bool = False) -> DataFrame:
+    """Each dropped line once, split into key and value at the first ``sep``."""
     return L.split_keyed(_lines(spark, base_dir), sep, strict)
 
 
 def keyed_line_rejects(spark: SparkSession, base_dir: str, sep: str = ":", out: str | None = None) -> DataFrame:
+    """Dropped lines without the separator, written to a rejects table."""
     return write_table(spark, L.keyed_line_rejects(_lines(spark, base_dir), sep), out, "keyed-line-rejects")
 
 
 def line_file_stats(spark: SparkSession, base_dir: str, sep: str = ":") -> DataFrame:
+    """Per dropped file: lines, empty and unkeyed lines, CRLF endings and byte-order mark."""
     return L.line_file_stats(_lines(spark, base_dir), sep)

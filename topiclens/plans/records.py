@@ -82,6 +82,7 @@ def dedupe_records(spark: SparkSession, base_dir: str, out: str | None = None) -
 
 
 def partition_offset_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range, missing offsets, time range, NULL keys and values."""
     return H.partition_offset_stats(_distinct(spark, base_dir, ["key", "value", "timestamp"]))
 
 
@@ -91,35 +92,43 @@ def topic_hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run of missing offsets between two stored offsets of a topic partition."""
     return H.offset_gaps(_distinct(spark, base_dir, []))
 
 
 def late_records(spark: SparkSession, base_dir: str, limit_us: int = 3_600_000_000) -> DataFrame:
+    """Records whose time is more than ``limit_us`` behind an earlier offset of their partition."""
     return H.late_records(_distinct(spark, base_dir, ["timestamp"]), limit_us)
 
 
 def retried_sends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key/value pairs stored more than once in a topic, with their first and last time."""
     return H.retried_sends(_distinct(spark, base_dir, ["key", "value", "timestamp"]))
 
 
 def invalid_utf8_records(spark: SparkSession, base_dir: str, topics: str = TEXT_TOPICS) -> DataFrame:
+    """Keys and values of the text topics that are not valid UTF-8, with the first bad byte."""
     log = _log(spark, base_dir).where(F.col("topic").isin(R.split_topic_list(topics)))
     return H.invalid_utf8_records(R.distinct_records(log.select(*R.RECORD_ID, "key", "value")))
 
 
 def hot_keys(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent keys of each topic with their share of its records."""
     return H.hot_keys(_distinct(spark, base_dir, ["key"]), k)
 
 
 def message_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value size totals, mean and exact 50th/99th percentiles per topic."""
     return H.message_size_stats(_distinct(spark, base_dir, ["value"]))
 
 
 def header_keys_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records carrying each header key per topic, and headers with NULL values."""
     return H.header_keys_profile(_distinct(spark, base_dir, ["headers"]))
 
 
 def key_partition_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys stored in more than one partition of a topic."""
     return H.key_partition_spread(_distinct(spark, base_dir, ["key"]))
 
 
@@ -146,20 +155,25 @@ def _tokens(spark: SparkSession, base_dir: str, topic: str = "lines.raw") -> Dat
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, k: int = 100, topic: str = "lines.raw") -> DataFrame:
+    """Words that may reach 1/k of all tokens, with estimates within 1/(10k) of the total."""
     return S.approx_top_words(_tokens(spark, base_dir, topic), k)
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str, topic: str = "lines.raw") -> DataFrame:
+    """Estimated number of distinct words of the text topic."""
     return S.approx_distinct(_tokens(spark, base_dir, topic), "token", name="distinct_words")
 
 
 def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct non-NULL keys per topic."""
     return S.approx_distinct(_distinct(spark, base_dir, ["key"]), "key", ["topic"], "distinct_keys")
 
 
 def approx_size_quantiles(spark: SparkSession, base_dir: str, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Value-size percentiles per topic with a bounded rank error."""
     return S.approx_size_quantiles(_distinct(spark, base_dir, ["value"]), qs)
 
 
 def sample_records(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of each topic's records at ``fraction``."""
     return S.sample_records(_log(spark, base_dir), fraction, seed)

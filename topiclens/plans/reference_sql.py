@@ -14,9 +14,11 @@ _DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
 def names() -> list[str]:
+    """Names of the jobs that have a reference statement."""
     return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql"))
 
 
 def statement(name: str) -> str:
+    """The reference statement of job ``name``."""
     with open(os.path.join(_DIR, f"{name}.sql")) as f:
         return f.read()

@@ -19,6 +19,7 @@ COUNTS_TOPIC = "counts.changelog"
 
 def text_records(spark: SparkSession, base_dir: str, topic: str = TEXT_TOPIC,
                  columns: list[str] | None = None) -> DataFrame:
+    """Distinct records of a text topic with the given columns."""
     configure(spark)
     return text_topic(read_records(spark, base_dir), topic, columns or ["value"])
 
@@ -52,6 +53,7 @@ def changelog_per_record(spark: SparkSession, base_dir: str, topic: str = TEXT_T
 
 
 def count_records(spark: SparkSession, base_dir: str, topic: str = COUNTS_TOPIC) -> DataFrame:
+    """Distinct records of a count changelog topic."""
     configure(spark)
     return text_topic(read_records(spark, base_dir), topic, ["key", "value", "timestamp"])
 
@@ -97,4 +99,5 @@ def merge_changelog(state: VersionedTable, entries: DataFrame) -> str:
 
 
 def visible_counts(state: VersionedTable) -> DataFrame:
+    """The current counts of a count state table (deleted words left out)."""
     return state.read().where(~F.col("deleted")).select("word", "count")

@@ -39,6 +39,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a folder of tables."""
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -101,6 +101,7 @@ def changelog_updates_writer(out: str):
 
 
 def start_changelog_updates(records: DataFrame, out: str, checkpoint: str):
+    """Start the job that keeps every micro-batch's count updates."""
     q = running_counts(records).writeStream.outputMode("update").foreachBatch(changelog_updates_writer(out))
     return _run(q, checkpoint)
 
@@ -154,6 +155,7 @@ def entity_writer(table: VersionedTable):
 
 
 def start_entity_upsert(records: DataFrame, table: VersionedTable, checkpoint: str, once: bool = True):
+    """Start the job that merges good envelopes' entries into the entity state table."""
     q = records.select(*RECORD_ID, "key", "value", "timestamp").writeStream.outputMode("append").foreachBatch(
         entity_writer(table))
     return _run(q, checkpoint, once)
