@@ -117,3 +117,17 @@ def test_state_table_removes_only_its_own_superseded_versions(spark):
     after = set(list_dirs(spark, t.path))
     assert set(dirs) <= after
     assert sorted(tuple(r) for r in other.read().collect())[0] == ("k0", 17, "v17")
+
+
+def test_continuous_word_count_keeps_running_until_stopped(spark):
+    landing, out, ckpt = (work_dir(spark, n) for n in ("land", "topic", "ckpt"))
+    _land(spark, landing, "t", 0, ["a b"])
+    q = J.start_word_count(record_stream(spark, landing), out, ckpt, once=False)
+    try:
+        q.processAllAvailable()
+        _land(spark, landing, "t", 1, ["b c"])
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert {r.word: r["count"] for r in J.read_changelog_table(spark, out).collect()} == {"a": 1, "b": 2, "c": 1}

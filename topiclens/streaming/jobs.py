@@ -15,9 +15,15 @@ from topiclens.sources.tables import VersionedTable, path_exists
 from topiclens.sources.topics import count_changelog, partition_for
 
 
-def _run(writer, checkpoint: str, once: bool = True):
+# Micro-batch interval of jobs that keep running (``once=False``).
+TRIGGER_INTERVAL = "10 seconds"
+
+
+def _run(writer, checkpoint: str, once: bool = True, interval: str | None = None):
+    """Start a query: process what is there and stop (``once``), or keep
+    running with one micro-batch per ``interval``."""
     w = writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime=interval or TRIGGER_INTERVAL)
     return w.start()
 
 
