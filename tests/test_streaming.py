@@ -122,7 +122,7 @@ def test_state_table_removes_only_its_own_superseded_versions(spark):
 def test_continuous_word_count_keeps_running_until_stopped(spark):
     landing, out, ckpt = (work_dir(spark, n) for n in ("land", "topic", "ckpt"))
     _land(spark, landing, "t", 0, ["a b"])
-    q = J.start_word_count(record_stream(spark, landing), out, ckpt, once=False)
+    q = J.start_word_count(record_stream(spark, landing), out, ckpt, once=False, interval="1 second")
     try:
         q.processAllAvailable()
         _land(spark, landing, "t", 1, ["b c"])

@@ -80,12 +80,12 @@ def changelog_writer(out: str, topic: str, partitions: int):
 
 
 def start_word_count(records: DataFrame, out: str, checkpoint: str, topic: str = "counts.out",
-                     partitions: int = 4, once: bool = True, dedupe: bool = True):
+                     partitions: int = 4, once: bool = True, dedupe: bool = True, interval: str | None = None):
     """Start the word-count job: running counts published as a changelog
     topic, one update per changed word per micro-batch."""
     q = running_counts(records, dedupe).writeStream.outputMode("update").foreachBatch(
         changelog_writer(out, topic, partitions))
-    return _run(q, checkpoint, once)
+    return _run(q, checkpoint, once, interval)
 
 
 def read_changelog_table(spark: SparkSession, out: str) -> DataFrame:
