@@ -106,10 +106,11 @@ def changelog_updates_writer(out: str):
     return write
 
 
-def start_changelog_updates(records: DataFrame, out: str, checkpoint: str):
+def start_changelog_updates(records: DataFrame, out: str, checkpoint: str, once: bool = True,
+                            interval: str | None = None):
     """Start the job that keeps every micro-batch's count updates."""
     q = running_counts(records).writeStream.outputMode("update").foreachBatch(changelog_updates_writer(out))
-    return _run(q, checkpoint)
+    return _run(q, checkpoint, once, interval)
 
 
 def unwrap_writer(out: str, rejects: str, strict: bool = False):
@@ -141,11 +142,11 @@ def unwrap_writer(out: str, rejects: str, strict: bool = False):
 
 
 def start_unwrap(records: DataFrame, out: str, rejects: str, checkpoint: str, strict: bool = False,
-                 once: bool = True, dedupe: bool = True):
+                 once: bool = True, dedupe: bool = True, interval: str | None = None):
     """Start the envelope-unwrapping job (see :func:`unwrap_writer`)."""
     distinct = unique_records(records, ["key", "value"], dedupe)
     q = distinct.writeStream.outputMode("append").foreachBatch(unwrap_writer(out, rejects, strict))
-    return _run(q, checkpoint, once)
+    return _run(q, checkpoint, once, interval)
 
 
 def entity_writer(table: VersionedTable):
@@ -160,15 +161,16 @@ def entity_writer(table: VersionedTable):
     return write
 
 
-def start_entity_upsert(records: DataFrame, table: VersionedTable, checkpoint: str, once: bool = True):
+def start_entity_upsert(records: DataFrame, table: VersionedTable, checkpoint: str, once: bool = True,
+                        interval: str | None = None):
     """Start the job that merges good envelopes' entries into the entity state table."""
     q = records.select(*RECORD_ID, "key", "value", "timestamp").writeStream.outputMode("append").foreachBatch(
         entity_writer(table))
-    return _run(q, checkpoint, once)
+    return _run(q, checkpoint, once, interval)
 
 
 def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, keyed: bool = False, sep: str = ":",
-                      strict: bool = False, once: bool = True):
+                      strict: bool = False, once: bool = True, interval: str | None = None):
     """Publish each dropped line once as a record (file sink, exactly once).
 
     Line identities seen before, in this or an earlier run, are dropped by
@@ -178,7 +180,7 @@ def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, keyed: bool =
     d = L.distinct_lines(lines)
     rows = L.split_keyed(d, sep, strict) if keyed else L.ingest_lines(d)
     q = rows.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _run(q, checkpoint, once)
+    return _run(q, checkpoint, once, interval)
 
 
 def per_record_counts(records: DataFrame) -> DataFrame:
@@ -197,7 +199,8 @@ def per_record_counts(records: DataFrame) -> DataFrame:
         count_each_occurrence, PER_RECORD_SCHEMA, PER_RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def start_per_record_counts(records: DataFrame, out: str, checkpoint: str, once: bool = True):
+def start_per_record_counts(records: DataFrame, out: str, checkpoint: str, once: bool = True,
+                            interval: str | None = None):
     """Publish the per-occurrence changelog to a Parquet folder (exactly once)."""
     q = per_record_counts(records).writeStream.outputMode("append").format("parquet").option("path", out)
-    return _run(q, checkpoint, once)
+    return _run(q, checkpoint, once, interval)
