@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.llm.components import connected_components
+from topiclens.llm.join_filters import early_join_filters
 from topiclens.llm.word_hashes import shingle_sets
 from topiclens.session import work_dir
 
@@ -194,8 +195,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
             sets = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
-    sets = save(texts.join(open_docs.select("doc"), "doc", "left_semi").mapInArrow(full, "doc long, shingles binary")
-                .withColumn("digest", F.md5("shingles")), "sets")
+    with early_join_filters(spark):
+        sets = save(texts.join(open_docs.select("doc"), "doc", "left_semi").mapInArrow(full, "doc long, shingles binary")
+                    .withColumn("digest", F.md5("shingles")), "sets")
     equal = save(sets.groupBy("digest").agg(F.min("doc").alias("node")), "equal")
     members = sets.select("doc", "digest").join(equal, "digest").select("doc", "node")
     nodes = sets.select("doc", "shingles").join(equal.select(F.col("node").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
@@ -219,9 +221,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     size = closer.select("doc", "n", "common")
     rank = Window.partitionBy("doc").orderBy("df", "shingle")
     buckets = save(pairs.join(frequent, "shingle").join(size, "doc")
-                   .withColumn("place", F.row_number().over(rank) + F.col("n") - F.col("common"))
+                   .withColumn("place", F.row_number().over(rank) + F.col("n") - F.count("*").over(Window.partitionBy("doc")))
                    .where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
-                   .select("shingle", "doc", "n", "common"), "buckets")
+                   .select("shingle", "doc", "n", "common", "place"), "buckets")
 
     # Most central first: the document with the fewest shingles of its own.
     central = buckets.groupBy("shingle").agg(F.min(F.struct((F.col("n") - F.col("common")).alias("own"), "doc")).alias("lead"))
@@ -237,9 +239,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     named = named.join(of_lead.select("shingle", "main"), "shingle")
     rest = named.where("component <> main")
     x, y = rest.alias("x"), named.alias("y")
-    least = F.expr(f"(x.n + y.n) * {percent}")
+    # At the first shingle that two documents share, what follows must suffice.
+    ahead = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
     rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & (F.least("x.common", "y.common") * (100 + percent) >= least))
+                   & (ahead * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent))
             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
     links = links.unionByName(_verified(rest, closer, percent))
     groups = connected_components(links)
@@ -248,3 +251,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         F.min(F.coalesce("near", "node")).alias("component"))
     return counts.join(found, "doc", "left").select(
         F.col("doc").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+
+
+def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near duplicates of another one: of each group that
+    with the smallest id stays. Rows without an id stay, and rows that repeat an
+    id stay or go together."""
+    groups = near_duplicate_groups(docs, words, percent, id_col, text_col)
+    path = work_dir(docs.sparkSession, "near-duplicates-dropped")
+    groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped")).write.parquet(path)
+    dropped = docs.sparkSession.read.parquet(path)
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
