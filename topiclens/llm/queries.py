@@ -6,13 +6,20 @@ and returns the operator's result for every row of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.llm.boilerplate import remove_boilerplate
+from topiclens.llm.decontamination import benchmark_leaks
 from topiclens.llm.fingerprints import edit_report
 from topiclens.llm.near_duplicates import near_duplicate_groups
+from topiclens.llm.page_text import extract_pages
 from topiclens.llm.personal_data import personal_data_report
+from topiclens.llm.pieces import encode_documents
+from topiclens.llm.quality import judge_quality
 from topiclens.llm.shards import balanced_shards
+from topiclens.llm.web_archives import archive_pages
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -42,3 +49,30 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the lines that many sites share."""
     return remove_boilerplate(_table(spark, base_dir, "documents"), removed_col="lines_removed")
+
+
+def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, and which."""
+    return benchmark_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_pages(_table(spark, base_dir, "pages"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as ids of a SentencePiece vocabulary; by default the merge
+    model in the folder that ``TOKENIZER_DIR`` names."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_documents(_table(spark, base_dir, "documents"), model_file)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether it reads like trusted text."""
+    return judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages, written to WARC archives and read back."""
+    return archive_pages(_table(spark, base_dir, "pages"))
