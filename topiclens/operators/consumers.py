@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import decode_utf8
-from topiclens.operators.joins import join_small
 from topiclens.operators.ordered import OFFSET_BLOCK, dense_position, previous_row
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -55,11 +54,11 @@ def consumer_lag(positions: DataFrame, distinct: DataFrame) -> DataFrame:
     ends = hist.groupBy(*PARTITION).agg((F.max("top") + 1).alias("end_offset"))
     pos = positions.select(*GROUP_PARTITION, "position",
                            F.floor(F.col("position") / OFFSET_BLOCK).alias("pblk"))
-    above = join_small(hist, pos, PARTITION).where(F.col("blk") > F.col("pblk")).groupBy(*GROUP_PARTITION).agg(
+    above = hist.join(pos, PARTITION).where(F.col("blk") > F.col("pblk")).groupBy(*GROUP_PARTITION).agg(
         F.sum("n").alias("_above")
     )
     recs = distinct.select(*PARTITION, "offset", F.floor(F.col("offset") / OFFSET_BLOCK).alias("pblk"))
-    within = join_small(recs, pos, PARTITION + ["pblk"]).where(F.col("offset") >= F.col("position")).groupBy(
+    within = recs.join(pos, PARTITION + ["pblk"]).where(F.col("offset") >= F.col("position")).groupBy(
         *GROUP_PARTITION).agg(F.count(F.lit(1)).alias("_within"))
     out = pos.join(ends, PARTITION, "left").join(above, GROUP_PARTITION, "left").join(
         within, GROUP_PARTITION, "left")
@@ -76,17 +75,17 @@ def group_positions(commits: DataFrame, group: str, topics: list[str]) -> DataFr
     return latest_positions(c).select(*PARTITION, "position")
 
 
-def incremental_scan(distinct: DataFrame, positions: DataFrame | None) -> DataFrame:
+def incremental_scan(records: DataFrame, positions: DataFrame | None) -> DataFrame:
     """Records at or after the group's position in their partition; every
     record of a partition the group has no position in. With ``positions``
     None (replay from the beginning) every record is returned.
 
-    The positions table has one row per partition the group committed in;
-    it is broadcast after its size is checked (:func:`join_small`).
+    The records may hold copies; remove those from the result, which is often
+    a small tail of the log.
     """
     if positions is None:
-        return distinct
-    j = join_small(distinct, positions, PARTITION, "left")
+        return records
+    j = records.join(positions, PARTITION, "left")
     return j.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.pyudf import first_bad_utf8_udf
 from topiclens.functions.text import is_valid_utf8
-from topiclens.operators.joins import join_small
 from topiclens.operators.ordered import OFFSET_BLOCK, max_before, previous_row
 from topiclens.sources.record_log import RECORD_ID
 
@@ -30,15 +29,18 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 def partition_offset_stats(distinct: DataFrame) -> DataFrame:
     """Per topic partition: records, offset range, missing offsets, time
-    range, NULL keys and NULL values (input: distinct records)."""
+    range, NULL keys and NULL values.
+
+    Takes distinct records with ``null_key`` and ``value_bytes`` in place of
+    key and value, so that payloads need not be shuffled."""
     s = distinct.groupBy(*PARTITION).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if("null_key").alias("null_keys"),
+        F.count_if(F.col("value_bytes").isNull()).alias("null_values"),
     )
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
     return s.select(*PARTITION, "records", "first_offset", "last_offset", missing.alias("missing"),
@@ -109,7 +111,7 @@ def hot_keys(distinct: DataFrame, k: int = 10, salt: int = 256) -> DataFrame:
     pre = sliced.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
     w2 = Window.partitionBy("topic").orderBy(*order)
     top = pre.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
-    top = join_small(top, totals, ["topic"])
+    top = top.join(totals, ["topic"])
     return top.select("topic", "rank", "key", "records",
                       (F.col("records") / F.col("_all")).alias("share"))
 
@@ -133,7 +135,7 @@ def message_size_stats(distinct: DataFrame) -> DataFrame:
     Percentiles come from a histogram of value lengths (one row per distinct
     length), so they are exact without sorting a topic's values in one task.
     """
-    d = distinct.select("topic", F.length("value").cast("bigint").alias("len"))
+    d = distinct.select("topic", F.col("value_bytes").cast("bigint").alias("len"))
     base = d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("len").isNull()).alias("null_values"),
@@ -190,7 +192,7 @@ def topic_catalog_check(log_parts: DataFrame, commit_parts: DataFrame, catalog:
     parts = log_parts.withColumn("source", F.lit("log")).unionByName(
         commit_parts.withColumn("source", F.lit("commits"))
     )
-    j = join_small(parts, cat, ["topic"], "left")
+    j = parts.join(cat, ["topic"], "left")
     bad = F.col("_n").isNull() | (F.col("partition") < 0) | (F.col("partition") >= F.col("_n"))
     return j.where(bad).select("source", "topic", "partition", "rows")
 
@@ -201,7 +203,7 @@ def topic_hourly_traffic(distinct: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", F.col("timestamp"))
     return distinct.groupBy("topic", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count_if(F.col("value_bytes").isNull()).alias("null_values"),
         F.countDistinct("key").alias("distinct_keys"),
     )

@@ -47,7 +47,7 @@ def approx_distinct(df: DataFrame, col: str, by: list[str] | None = None, name:
 def approx_size_quantiles(distinct: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Per topic and fraction q: a value length with rank error at most
     1/accuracy (Greenwald-Khanna sketches merged across tasks)."""
-    d = distinct.where(F.col("value").isNotNull()).select("topic", F.length("value").alias("len"))
+    d = distinct.where(F.col("value_bytes").isNotNull()).select("topic", F.col("value_bytes").alias("len"))
     arr = F.array(*[F.lit(float(q)) for q in qs])
     g = d.groupBy("topic").agg(F.percentile_approx("len", arr, accuracy).alias("p"))
     return g.select("topic", F.posexplode("p").alias("i", "size_bytes")).select(

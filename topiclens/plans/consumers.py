@@ -18,6 +18,13 @@ def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.read_table(spark, base_dir, "offset_commits")
 
 
+def _unread(spark: SparkSession, base_dir: str, topics: list[str], positions: DataFrame | None) -> DataFrame:
+    """Distinct records after ``positions``; what was read before is dropped
+    ahead of the shuffle that removes copies."""
+    log = R.read_records(spark, base_dir).where(F.col("topic").isin(topics)).select(*R.SCAN_COLUMNS)
+    return R.distinct_records(C.incremental_scan(log, positions))
+
+
 def _distinct(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
               columns: list[str] | None = None) -> DataFrame:
     log = R.read_records(spark, base_dir)
@@ -53,7 +60,7 @@ def incremental_scan(spark: SparkSession, base_dir: str, group: str = "audit-tai
     """Records after group's saved positions (or all, from the beginning)."""
     names = R.split_topic_list(topics)
     pos = None if from_beginning else C.group_positions(_commits(spark, base_dir), group, names)
-    return C.incremental_scan(_distinct(spark, base_dir, names), pos).select(*R.SCAN_COLUMNS)
+    return _unread(spark, base_dir, names, pos).select(*R.SCAN_COLUMNS)
 
 
 def replay_in_batches(spark: SparkSession, base_dir: str, group: str = "replay-adhoc",
@@ -92,8 +99,11 @@ def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "a
     run = hashlib.sha256(repr((group, names, start)).encode()).hexdigest()[:16]
     run_dir = f"{root}/audit/start-{run}"
     if not path_exists(spark, f"{run_dir}/_SUCCESS"):
-        unread = C.incremental_scan(_distinct(spark, base_dir, names), positions)
-        C.audit_lines(unread).write.mode("append").parquet(run_dir)
+        unread = C.audit_lines(_unread(spark, base_dir, names, positions))
+        if unread.isEmpty():
+            # A folder for these positions would hide records that come later.
+            return unread
+        unread.write.mode("append").parquet(run_dir)
     audit = spark.read.parquet(run_dir)
     new_pos = audit.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     new_pos = new_pos.select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",

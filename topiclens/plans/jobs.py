@@ -8,8 +8,6 @@ back as a table.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,25 +29,14 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-@contextmanager
-def state_partitions(spark: SparkSession):
-    """Start streaming queries with at most two state partitions per core.
+def _paired(spark: SparkSession, out: str | None, checkpoint: str | None, name: str) -> tuple[str, str]:
+    """The output folder of a job and the checkpoint that belongs to it.
 
-    A stateful query keeps one state store per shuffle partition and commits
-    each of them every micro-batch; the count is fixed by the checkpoint at
-    the first start. More partitions than twice the cores only add commit
-    overhead, so the setting is lowered to that for the duration of the run
-    (on a large cluster it is usually already lower) and then restored.
+    A later call with the same ``out`` goes on where the last one stopped, so
+    new input is taken up and nothing is written twice.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    cap = max(8, 2 * spark.sparkContext.defaultParallelism)
-    if int(before) > cap:
-        spark.conf.set(key, str(cap))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    out = out or work_dir(spark, name)
+    return out, checkpoint or f"{out.rstrip('/')}.checkpoint"
 
 
 def _log_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -66,10 +53,8 @@ def word_count_job(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
     """Stream the text topic, publish running counts as a changelog topic
     (key = word bytes, value = 8-byte count) and return it folded to the
     current count per word."""
-    out = out or work_dir(spark, "counts-topic")
-    ckpt = checkpoint or work_dir(spark, "word-count-ckpt")
-    with state_partitions(spark):
-        J.start_word_count(_log_stream(spark, base_dir, topic), out, ckpt).awaitTermination()
+    out, ckpt = _paired(spark, out, checkpoint, "counts-topic")
+    J.start_word_count(_log_stream(spark, base_dir, topic), out, ckpt).awaitTermination()
     return _counts_from(spark, out)
 
 
@@ -94,11 +79,9 @@ def resumed_count(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
     recs = _text_records(spark, base_dir, topic)
     first = F.col("timestamp") < F.to_timestamp(F.lit(cut))
     land_arrivals(recs, landing, first, [True])
-    with state_partitions(spark):
-        J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
+    J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
     land_arrivals(recs, landing, first, [False])
-    with state_partitions(spark):
-        J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
+    J.start_word_count(record_stream(spark, landing), out, ckpt).awaitTermination()
     return _counts_from(spark, out)
 
 
@@ -113,8 +96,7 @@ def changelog_stream_updates(spark: SparkSession, base_dir: str, topic: str = "l
     days = [r[0] for r in recs.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
         land_arrivals(recs, landing, day, [d])
-        with state_partitions(spark):
-            J.start_changelog_updates(record_stream(spark, landing), out, ckpt).awaitTermination()
+        J.start_changelog_updates(record_stream(spark, landing), out, ckpt).awaitTermination()
     return spark.read.parquet(out).select(F.col("batch").cast("bigint"), "word", "count")
 
 
@@ -123,24 +105,23 @@ def envelope_unwrap_job(spark: SparkSession, base_dir: str, topic: str = "envelo
                         checkpoint: str | None = None) -> DataFrame:
     """Stream envelopes; publish each good one's Body lines under its key;
     wrongly shaped ones go to the rejects table (strict mode fails)."""
-    out = out or work_dir(spark, "unwrapped")
-    rejects = rejects or work_dir(spark, "envelope-rejects")
-    ckpt = checkpoint or work_dir(spark, "unwrap-ckpt")
-    with state_partitions(spark):
-        J.start_unwrap(_log_stream(spark, base_dir, topic), out, rejects, ckpt, strict).awaitTermination()
+    out, ckpt = _paired(spark, out, checkpoint, "unwrapped")
+    rejects = rejects or f"{out.rstrip('/')}.rejects"
+    J.start_unwrap(_log_stream(spark, base_dir, topic), out, rejects, ckpt, strict).awaitTermination()
     return spark.read.parquet(out).select(*RECORD_ID, decode_utf8("key").alias("key"), "value")
 
 
-def fan_out_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw") -> DataFrame:
+def fan_out_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw", out: str | None = None) -> DataFrame:
     """Word count and envelope unwrapping on the same topic at once, each
-    with its own checkpoint, so each sees every record."""
-    counts_out, unwrap_out = work_dir(spark, "fan-counts"), work_dir(spark, "fan-unwrapped")
-    rejects = work_dir(spark, "fan-rejects")
-    with state_partitions(spark):
-        q1 = J.start_word_count(_log_stream(spark, base_dir, topic), counts_out, work_dir(spark, "fan-wc-ckpt"))
-        q2 = J.start_unwrap(_log_stream(spark, base_dir, topic), unwrap_out, rejects, work_dir(spark, "fan-uw-ckpt"))
-        q1.awaitTermination()
-        q2.awaitTermination()
+    with its own checkpoint below ``out``, so each sees every record."""
+    root = out or work_dir(spark, "fan-out")
+    counts_out, counts_ckpt = _paired(spark, f"{root}/counts", None, "")
+    unwrap_out, unwrap_ckpt = _paired(spark, f"{root}/unwrapped", None, "")
+    rejects = f"{root}/rejects"
+    q1 = J.start_word_count(_log_stream(spark, base_dir, topic), counts_out, counts_ckpt)
+    q2 = J.start_unwrap(_log_stream(spark, base_dir, topic), unwrap_out, rejects, unwrap_ckpt)
+    q1.awaitTermination()
+    q2.awaitTermination()
     wc = _counts_from(spark, counts_out).select(
         F.lit("word_count").alias("job"), "word", "count",
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
@@ -152,13 +133,13 @@ def fan_out_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw"
 
 
 def entity_state_upsert_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw",
-                            table: str | None = None) -> DataFrame:
+                            table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream envelopes and merge each micro-batch's entries into the
     current-state table per entity."""
+    table, ckpt = _paired(spark, table, checkpoint, "entity-state")
     state = VersionedTable(spark, table, "entity-state", key="entity_key", order=E.ENTITY_ORDER)
-    with state_partitions(spark):
-        J.start_entity_upsert(_log_stream(spark, base_dir, topic), state,
-                              work_dir(spark, "entity-ckpt")).awaitTermination()
+    J.start_entity_upsert(_log_stream(spark, base_dir, topic), state,
+                          ckpt).awaitTermination()
     return state.read().select(*E.ENTITY_COLUMNS)
 
 
@@ -167,19 +148,17 @@ def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", LINES_FILE).parquet(base_dir)
 
 
-def line_ingest_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+def line_ingest_job(spark: SparkSession, base_dir: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Publish every dropped line once as a keyless record."""
-    out = out or work_dir(spark, "lines-topic")
-    with state_partitions(spark):
-        J.start_line_ingest(_line_stream(spark, base_dir), out, work_dir(spark, "lines-ckpt")).awaitTermination()
+    out, ckpt = _paired(spark, out, checkpoint, "lines-topic")
+    J.start_line_ingest(_line_stream(spark, base_dir), out, ckpt).awaitTermination()
     return spark.read.parquet(out).select("file_name", "line_no", "key", "value")
 
 
 def keyed_line_ingest_job(spark: SparkSession, base_dir: str, sep: str = ":", strict: bool = False,
-                          out: str | None = None) -> DataFrame:
+                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Publish every dropped line once as a keyed record split at ``sep``."""
-    out = out or work_dir(spark, "keyed-lines-topic")
-    with state_partitions(spark):
-        J.start_line_ingest(_line_stream(spark, base_dir), out, work_dir(spark, "keyed-lines-ckpt"),
-                            keyed=True, sep=sep, strict=strict).awaitTermination()
+    out, ckpt = _paired(spark, out, checkpoint, "keyed-lines-topic")
+    J.start_line_ingest(_line_stream(spark, base_dir), out, ckpt,
+                        keyed=True, sep=sep, strict=strict).awaitTermination()
     return spark.read.parquet(out).select("file_name", "line_no", "key", "value")

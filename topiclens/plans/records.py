@@ -29,6 +29,13 @@ def _distinct(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFra
     return R.distinct_records(_log(spark, base_dir).select(*keep))
 
 
+def _sizes(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct records with the length of their value instead of the value, so
+    that removing copies shuffles no payload."""
+    sized = _log(spark, base_dir).withColumns({"value_bytes": F.length("value"), "null_key": F.col("key").isNull()})
+    return R.distinct_records(sized.select(*R.RECORD_ID, "value_bytes", *columns))
+
+
 def topic_scan(spark: SparkSession, base_dir: str, topic: str = "lines.raw") -> DataFrame:
     """One topic's records in the record schema."""
     return R.topic_scan(_log(spark, base_dir), topic)
@@ -83,12 +90,12 @@ def dedupe_records(spark: SparkSession, base_dir: str, out: str | None = None) -
 
 def partition_offset_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: records, offset range, missing offsets, time range, NULL keys and values."""
-    return H.partition_offset_stats(_distinct(spark, base_dir, ["key", "value", "timestamp"]))
+    return H.partition_offset_stats(_sizes(spark, base_dir, ["null_key", "timestamp"]))
 
 
 def topic_hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records, bytes, NULL values and distinct keys per topic and hour."""
-    return H.topic_hourly_traffic(_distinct(spark, base_dir, ["key", "value", "timestamp"]))
+    return H.topic_hourly_traffic(_sizes(spark, base_dir, ["key", "timestamp"]))
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +126,7 @@ def hot_keys(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 def message_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value size totals, mean and exact 50th/99th percentiles per topic."""
-    return H.message_size_stats(_distinct(spark, base_dir, ["value"]))
+    return H.message_size_stats(_sizes(spark, base_dir, []))
 
 
 def header_keys_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +178,7 @@ def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_size_quantiles(spark: SparkSession, base_dir: str, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Value-size percentiles per topic with a bounded rank error."""
-    return S.approx_size_quantiles(_distinct(spark, base_dir, ["value"]), qs)
+    return S.approx_size_quantiles(_sizes(spark, base_dir, []), qs)
 
 
 def sample_records(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

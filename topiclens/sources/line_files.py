@@ -62,7 +62,7 @@ def split_keyed(lines: DataFrame, sep: str = ":", strict: bool = False) -> DataF
     t = F.col("text")
     at = F.locate(sep, t)
     key = F.when(at > 0, F.substring(t, F.lit(1), at - 1))
-    value = F.when(at > 0, F.substring(t, at + len(sep), F.lit(1 << 30))).otherwise(t)
+    value = F.when(at > 0, F.substring(t, at + len(sep), F.length(t))).otherwise(t)
     if strict:
         key = F.when(at > 0, key).otherwise(
             F.raise_error(F.concat(F.lit("line without separator: "), F.col("file_name"), F.lit(":"),

@@ -55,6 +55,15 @@ def _batch_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def _skip_written(df: DataFrame, path: str) -> bool:
+    """True when the batch was written before a stop. Its rows are still
+    computed, as the streaming state of the batch was not committed yet."""
+    done = _batch_done(df.sparkSession, path)
+    if done:
+        df.write.format("noop").mode("overwrite").save()
+    return done
+
+
 def changelog_writer(out: str, topic: str, partitions: int):
     """``foreachBatch`` function publishing one micro-batch of count updates
     as changelog records under ``<out>/batch=<id>``.
@@ -65,8 +74,7 @@ def changelog_writer(out: str, topic: str, partitions: int):
 
     def write(df: DataFrame, batch_id: int) -> None:
         path = f"{out}/batch={batch_id}"
-        spark = df.sparkSession
-        if _batch_done(spark, path):
+        if _skip_written(df, path):
             return
         rows = count_changelog(df).select(
             "key", "value", F.lit(topic).alias("topic"),
@@ -99,7 +107,7 @@ def changelog_updates_writer(out: str):
 
     def write(df: DataFrame, batch_id: int) -> None:
         path = f"{out}/batch={batch_id}"
-        if _batch_done(df.sparkSession, path):
+        if _skip_written(df, path):
             return
         df.select("word", "count").write.mode("append").parquet(path)
 
@@ -122,6 +130,8 @@ def unwrap_writer(out: str, rejects: str, strict: bool = False):
         spark = df.sparkSession
         out_path = f"{out}/batch={batch_id}"
         rej_path = f"{rejects}/batch={batch_id}"
+        if _batch_done(spark, rej_path) and _skip_written(df, out_path):
+            return
         parsed = E.parse_envelopes(df).persist()
         try:
             bad = parsed.where(~F.col("status").isin("ok", "malformed"))
