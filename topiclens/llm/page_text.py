@@ -104,17 +104,19 @@ def _tree(html: str) -> _Element:
     return root
 
 
-def _weigh(element: _Element, linked: bool = False) -> tuple[int, int, int]:
+def _weigh(element: _Element) -> tuple[int, int, int]:
     """Length, linked length and commas of the inline text of ``element``;
     blocks below it are weighed by themselves."""
     chars = links = commas = 0
-    for part in element.parts:
-        if isinstance(part, str):
-            n = len(part.strip())
-            chars, links, commas = chars + n, links + n * linked, commas + part.count(",")
-        elif not part.dropped and part.tag not in _BLOCKS:
-            c, k, m = _weigh(part, linked or part.tag == "a")
-            chars, links, commas = chars + c, links + k, commas + m
+    waiting = [(element, False)]
+    while waiting:
+        element, linked = waiting.pop()
+        for part in element.parts:
+            if isinstance(part, str):
+                n = len(part.strip())
+                chars, links, commas = chars + n, links + n * linked, commas + part.count(",")
+            elif not part.dropped and part.tag not in _BLOCKS:
+                waiting.append((part, linked or part.tag == "a"))
     return chars, links, commas
 
 
