@@ -153,6 +153,19 @@ def test_field_paths(spark):
                    ("d", "null"): 1, ("a.b", "array"): 1}
 
 
+def test_line_feeds_and_decimals_are_told_apart(spark):
+    # made-up values for the test, all but the last entry slightly wrong
+    docs = ['{"header":{"batch_size":"1\\n","tx_times":"2026-03-0210:00:00\\n"},"Body":[{"entry_id":5.0,"n":1.0,"e":1e3}]}',
+            '{"header":{"batch_size":"1","tx_times":"2026-03-0210:00:00"},"Body":[{"entry_id":5,"n":1}]}']
+    good = E.good_envelopes(_records(spark, docs))
+    assert [r.offset for r in E.batch_size_check(good).collect()] == [0]
+    times = {r.offset: r.tx_time for r in E.time_fields(E.object_entries(good, keep=E.ID + ["header"])).collect()}
+    assert times[0] is None and times[1] is not None
+    assert [(r.entry_id, r.first_offset, r.copies) for r in E.entry_dedupe(good).collect()] == [(5, 1, 1)]
+    assert {(r.path, r.type) for r in E.field_paths(good).collect()} == {
+        ("entry_id", "decimal"), ("n", "decimal"), ("e", "decimal"), ("entry_id", "integer"), ("n", "integer")}
+
+
 def test_parse_json_records(spark):
     # made-up values for the test, several deliberately not one JSON text
     recs = _records(spark, ['{"b":1,"a":[1.50]}', "42", '{"a":1} x', None, '{"a":1,"a":2}',

@@ -5,6 +5,11 @@ import shutil
 from pyspark.sql import functions as F
 
 from topiclens.plans import consumers, jobs
+from topiclens.session import work_dir
+from topiclens.sources.record_log import RECORD_SCHEMA
+from topiclens.sources.topics import publish
+from topiclens.streaming import jobs as streams
+from topiclens.streaming.sources import record_stream
 
 
 def test_line_ingest_takes_new_files_and_nothing_twice(spark, tmp_path):
@@ -48,3 +53,37 @@ def test_audit_reads_what_comes_after_an_idle_run(spark, base_dir, tmp_path):
     assert run(base) == 0
     assert run(base, late) == late.select(*ids).distinct().count()
     assert run(base) == 0
+
+
+def test_unwrapping_replaces_what_a_dying_writer_left(spark):
+    # Made-up envelopes for the test.
+    landing, out, rejects, checkpoint = (work_dir(spark, n) for n in ("land", "out", "rejects", "checkpoint"))
+    rows = [(None, bytearray(v), "e", 0, i, None, 0, None) for i, v in enumerate([b'{"header":{},"Body":["x"]}', b'{"Body":"\xff"}'])]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(landing)
+    half = spark.createDataFrame([("e", 0, 0, None, "x")], "topic string, partition int, offset long, key string, value string")
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch=0")
+    streams.start_unwrap(record_stream(spark, landing), out, rejects, checkpoint).awaitTermination()
+    assert [r.value for r in spark.read.parquet(out).collect()] == ["x"]
+    assert [bytes(r.value) for r in spark.read.parquet(rejects).collect()] == [b'{"Body":"\xff"}']
+
+
+def test_changelog_offsets_are_unique_over_many_tasks(spark):
+    out = work_dir(spark, "counts")
+    write = streams.changelog_writer(out, "t", 3)
+    for batch in range(2):
+        write(spark.range(0, 5000, numPartitions=200).select(F.col("id").cast("string").alias("word"), F.col("id").alias("count")), batch)
+    places = spark.read.parquet(out).groupBy("batch", "partition").agg(
+        F.count("*").alias("n"), F.countDistinct("offset").alias("distinct"), (F.max("offset") - F.min("offset") + 1).alias("span"), F.min("offset").alias("first"))
+    found = places.collect()
+    assert len(found) == 6 and sum(r.n for r in found) == 10_000
+    assert all(r.n == r.distinct == r.span and r.first == r.batch << 40 for r in found)
+
+
+def test_publishing_again_goes_on_after_the_last_offset(spark):
+    topic = work_dir(spark, "topic")
+    records = spark.createDataFrame([(bytearray(b"%d" % (i % 7)), bytearray(b"v"), 0, i) for i in range(50)], "key binary, value binary, partition int, offset long")
+    assert publish(spark, records, "t", 3, topic).count() == 50
+    back = publish(spark, records, "t", 3, topic)
+    found = back.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("distinct"), F.max("offset").alias("last")).collect()
+    assert sum(r.n for r in found) == 100
+    assert all(r.n == r.distinct == r.last + 1 for r in found)

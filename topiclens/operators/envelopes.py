@@ -72,10 +72,10 @@ def strict_statuses(parsed: DataFrame) -> DataFrame:
 
 
 def good_envelopes(records: DataFrame) -> DataFrame:
-    """Envelopes with status ``ok``, with ``header`` (variant) and ``body``
-    (array of variants) split out."""
+    """Envelopes with status ``ok``: their ``text``, with ``header`` (variant)
+    and ``body`` (array of variants) split out."""
     p = parse_envelopes(records).where(F.col("status") == "ok")
-    keep = [c for c in p.columns if c not in ("value", "text", "status", "doc")]
+    keep = [c for c in p.columns if c not in ("value", "status", "doc")]
     return p.select(
         *keep,
         F.try_variant_get("doc", "$.header", "variant").alias("header"),
@@ -147,9 +147,9 @@ def _ntz_from_parts(text: Column, pattern: str, with_millis: bool) -> Column:
     )
 
 
-TX_TIMES = r"^(\d{4})-(\d{2})-(\d{2})(\d{2}):(\d{2}):(\d{2})$"
+TX_TIMES = r"^(\d{4})-(\d{2})-(\d{2})(\d{2}):(\d{2}):(\d{2})\z"
 TX_ID = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{3})"
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 MILLIS_RANGE = (-62135596800000, 253402300799999)
 
 
@@ -202,7 +202,7 @@ def status_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
-BASE10 = r"^[+-]?[0-9]+$"
+BASE10 = r"^[+-]?[0-9]+\z"
 
 
 def batch_size_check(good: DataFrame) -> DataFrame:
@@ -243,7 +243,7 @@ def entry_dedupe(good: DataFrame) -> DataFrame:
     raw = F.try_variant_get("entry", "$.entry_id", "variant")
     eid = F.try_variant_get("entry", "$.entry_id", "bigint")
     ent = ent.select("timestamp", "partition", "offset", "pos",
-                     F.when(F.to_json(raw).rlike(r"^-?[0-9]+$"), eid).alias("entry_id"))
+                     F.when(F.schema_of_variant(raw) == "BIGINT", eid).alias("entry_id"))
     ent = ent.where(F.col("entry_id").isNotNull())
     first = F.min(F.struct("timestamp", "partition", "offset", "pos"))
     return ent.groupBy("entry_id").agg(first.alias("f"), F.count(F.lit(1)).alias("copies")).select(
@@ -262,10 +262,10 @@ def field_paths(good: DataFrame) -> DataFrame:
     depth is not known in advance) and counts the pairs within each task;
     Spark adds up the per-task counts.
     """
-    texts = object_entries(good, keep=[]).select(F.to_json("entry").alias("j"))
-    pairs = texts.mapInArrow(json_path_counts, PATH_COUNT_SCHEMA)
+    pairs = good.select("text").mapInArrow(json_path_counts, PATH_COUNT_SCHEMA)
     return pairs.groupBy("path", "type").agg(F.sum("entries").cast("bigint").alias("entries"))
 
+
 def source_summary(good: DataFrame) -> DataFrame:
     """Per (source_system, target_system, table_name) of the header: good
     envelopes, Body entries, and the first and last header tx_times read as

@@ -149,10 +149,12 @@ def message_size_stats(distinct: DataFrame) -> DataFrame:
 
 
 def header_keys_profile(distinct: DataFrame) -> DataFrame:
-    """Per topic and header key: records carrying it and headers with a NULL value."""
+    """Per topic and header key: records carrying it and headers with a NULL value.
+
+    Takes distinct records whose ``headers`` hold ``key`` and ``null_value``."""
     h = distinct.select(*RECORD_ID, F.explode("headers").alias("h")).where(F.col("h").isNotNull())
     per_record = h.groupBy(*RECORD_ID, F.col("h.key").alias("header_key")).agg(
-        F.count_if(F.col("h.value").isNull()).alias("_nulls")
+        F.count_if("h.null_value").alias("_nulls")
     )
     return per_record.groupBy("topic", "header_key").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_nulls").cast("bigint").alias("null_values")

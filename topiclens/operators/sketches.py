@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.functions.pyudf import HEAVY_SCHEMA, heavy_hitter_summary
+from topiclens.sources.tables import write_table
+
 
 def approx_top_words(token_rows: DataFrame, k: int = 100) -> DataFrame:
     """Words whose count may reach N/k, with estimates within e = N/(10k).
@@ -18,6 +20,8 @@ def approx_top_words(token_rows: DataFrame, k: int = 100) -> DataFrame:
     """
     summaries = token_rows.select("token").mapInArrow(heavy_hitter_summary(10 * k), HEAVY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est"), F.sum("tokens").alias("tokens"))
+    # Stored, so that the total and the words come from one pass over the topic.
+    merged = write_table(token_rows.sparkSession, merged, None, "word-summaries")
     n = merged.where(F.col("word").isNull()).agg(F.sum("tokens")).first()[0] or 0
     e = n / (10 * k)
     return merged.where(F.col("word").isNotNull() & (F.col("est") >= n / k - e)).select(
@@ -40,7 +44,7 @@ def approx_distinct(df: DataFrame, col: str, by: list[str] | None = None, name:
     by = by or []
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(col), F.lit(DISTINCT_SLICES)))
     per_slice = sliced.groupBy(*by, "_slice").agg(F.approx_count_distinct(col, SLICE_RSD).alias("_n"))
-    total = F.sum("_n").cast("double").alias(name)
+    total = F.coalesce(F.sum("_n"), F.lit(0)).cast("double").alias(name)
     return per_slice.groupBy(*by).agg(total) if by else per_slice.agg(total)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topiclens.operators import consumers as C
 from topiclens.session import configure, work_dir
 from topiclens.sources import record_log as R
-from topiclens.sources.tables import path_exists, write_table
+from topiclens.sources.tables import path_exists, write_once, write_table
 
 
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "a
         if unread.isEmpty():
             # A folder for these positions would hide records that come later.
             return unread
-        unread.write.mode("append").parquet(run_dir)
+        write_once(unread, run_dir)
     audit = spark.read.parquet(run_dir)
     new_pos = audit.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     new_pos = new_pos.select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",

@@ -131,7 +131,8 @@ def message_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def header_keys_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records carrying each header key per topic, and headers with NULL values."""
-    return H.header_keys_profile(_distinct(spark, base_dir, ["headers"]))
+    flags = F.transform("headers", lambda h: F.when(h.isNotNull(), F.struct(h["key"].alias("key"), h["value"].isNull().alias("null_value"))))
+    return H.header_keys_profile(R.distinct_records(_log(spark, base_dir).select(*R.RECORD_ID, flags.alias("headers"))))
 
 
 def key_partition_spread(spark: SparkSession, base_dir: str) -> DataFrame:

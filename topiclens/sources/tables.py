@@ -3,6 +3,8 @@ state tables that are replaced by whole versions."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,30 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to the folder ``path`` unless an earlier attempt did so.
+
+    The files are written to a hidden folder beside it, which then takes its
+    name, so readers see all rows or none. Files without a success marker, left
+    by a writer that died while committing, are hidden in the same way. Rows
+    are computed in any case: a streaming query needs that to bring its state
+    up to date.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.format("noop").mode("overwrite").save()
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    fs, target = _fs(spark, path)
+    hidden = lambda kind: f"{parent}/_{kind}-{uuid.uuid4().hex[:12]}-{name.replace('=', '-')}"
+    written = hidden("written")
+    df.write.parquet(written)
+    if fs.exists(target) and not fs.rename(target, _fs(spark, hidden("unfinished"))[1]):
+        raise OSError(f"cannot set aside the unfinished folder {path}")
+    if not fs.rename(_fs(spark, written)[1], target):
+        raise OSError(f"cannot give {written} its name {path}")
+
+
 def write_table(spark: SparkSession, df: DataFrame, out: str | None, name: str,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table read back.

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from topiclens.operators import envelopes as E
 from topiclens.operators import words as W
 from topiclens.operators.changelog import changelog_to_table
+from topiclens.operators.ordered import dense_position
 from topiclens.sources import line_files as L
 from topiclens.sources.record_log import RECORD_ID
-from topiclens.sources.tables import VersionedTable, path_exists
+from topiclens.sources.tables import VersionedTable, write_once
 from topiclens.sources.topics import count_changelog, partition_for
 
 
 # Micro-batch interval of jobs that keep running (``once=False``).
 TRIGGER_INTERVAL = "10 seconds"
+# Tasks that number the words of one topic partition in a micro-batch.
+NUMBERING_SLICES = 64
 
 
 def _run(writer, checkpoint: str, once: bool = True, interval: str | None = None):
@@ -45,44 +48,23 @@ def running_counts(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return W.word_count(W.tokenize(unique_records(records, ["value"], dedupe), keep=[]))
 
 
-def _batch_done(spark: SparkSession, path: str) -> bool:
-    """True when a batch folder was committed by an earlier attempt.
-
-    An attempt that failed before its commit leaves only Spark's
-    ``_temporary`` folder (files move into place at job commit), so the
-    retry appends into the same folder and nothing is deleted.
-    """
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def _skip_written(df: DataFrame, path: str) -> bool:
-    """True when the batch was written before a stop. Its rows are still
-    computed, as the streaming state of the batch was not committed yet."""
-    done = _batch_done(df.sparkSession, path)
-    if done:
-        df.write.format("noop").mode("overwrite").save()
-    return done
-
-
 def changelog_writer(out: str, topic: str, partitions: int):
     """``foreachBatch`` function publishing one micro-batch of count updates
     as changelog records under ``<out>/batch=<id>``.
 
-    A batch already committed is skipped, so a retried batch is harmless.
-    Offsets rise with the batch id; within a batch they are unique.
+    A batch already committed is not written again, so a retried batch is
+    harmless. Offsets rise with the batch id; within a batch they follow each
+    other without gaps in every partition.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        path = f"{out}/batch={batch_id}"
-        if _skip_written(df, path):
-            return
-        rows = count_changelog(df).select(
-            "key", "value", F.lit(topic).alias("topic"),
-            partition_for(F.col("key"), F.col("key"), partitions).alias("partition"),
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-        )
-        rows.write.mode("append").parquet(path)
+        rows = count_changelog(df).withColumn("partition", partition_for(F.col("key"), F.col("key"), partitions))
+        # A batch has each word once; slices of words are numbered side by side.
+        rows = rows.withColumn("_slice", F.pmod(F.xxhash64("key", F.lit("slice")), F.lit(NUMBERING_SLICES)))
+        rows = dense_position(rows, ["partition"], ["_slice", "key"], F.col("_slice"), "_place")
+        first = F.lit(batch_id).cast("bigint") * F.lit(1 << 40)
+        write_once(rows.select("key", "value", F.lit(topic).alias("topic"), "partition", (first + F.col("_place")).alias("offset"),
+                               F.current_timestamp().alias("timestamp")), f"{out}/batch={batch_id}")
 
     return write
 
@@ -106,10 +88,7 @@ def changelog_updates_writer(out: str):
     were emitted: ``batch, word, count``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        path = f"{out}/batch={batch_id}"
-        if _skip_written(df, path):
-            return
-        df.select("word", "count").write.mode("append").parquet(path)
+        write_once(df.select("word", "count"), f"{out}/batch={batch_id}")
 
     return write
 
@@ -124,27 +103,20 @@ def start_changelog_updates(records: DataFrame, out: str, checkpoint: str, once:
 def unwrap_writer(out: str, rejects: str, strict: bool = False):
     """``foreachBatch`` function for envelope unwrapping: good envelopes to
     the output topic under their key, wrongly shaped ones to the rejects
-    table (or, in strict mode, a failure); malformed ones are dropped."""
+    table with their bytes as they came (or, in strict mode, a failure);
+    malformed ones are dropped."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        out_path = f"{out}/batch={batch_id}"
-        rej_path = f"{rejects}/batch={batch_id}"
-        if _batch_done(spark, rej_path) and _skip_written(df, out_path):
-            return
         parsed = E.parse_envelopes(df).persist()
         try:
             bad = parsed.where(~F.col("status").isin("ok", "malformed"))
             if strict and bad.limit(1).count() > 0:
                 first = bad.select("topic", "partition", "offset", "status").first()
                 raise ValueError(f"rejected envelope {tuple(first)}")
-            if not _batch_done(spark, rej_path):
-                bad.select(*RECORD_ID, E.decode_utf8("key").alias("key"), F.col("text").alias("value"),
-                           "status").write.mode("append").parquet(rej_path)
-            if not _batch_done(spark, out_path):
-                good = parsed.where(F.col("status") == "ok").select(
-                    *RECORD_ID, "key", F.try_variant_get("doc", "$.Body", "array<variant>").alias("body"))
-                E.body_lines(good).withColumnRenamed("lines", "value").write.mode("append").parquet(out_path)
+            write_once(bad.select(*RECORD_ID, "key", "value", "status"), f"{rejects}/batch={batch_id}")
+            good = parsed.where(F.col("status") == "ok").select(
+                *RECORD_ID, "key", F.try_variant_get("doc", "$.Body", "array<variant>").alias("body"))
+            write_once(E.body_lines(good).withColumnRenamed("lines", "value"), f"{out}/batch={batch_id}")
         finally:
             parsed.unpersist()
 
