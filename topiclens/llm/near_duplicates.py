@@ -9,7 +9,8 @@ to keep every linking pair:
    must have several in common. A document too few of whose smallest shingles
    occur in any other document has no link and leaves here.
 2. *Hash order over whole sets.* The same count over all shingles of what is
-   left, after documents with equal sets have been put together.
+   left. Documents with equal sets go together first, and only one text of them
+   is read on.
 3. *Rarest first.* Linking documents share a shingle among their few rarest
    ones. Documents that do are candidates.
 
@@ -21,7 +22,8 @@ with the others. So the work follows the number of documents, not of pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -55,19 +57,26 @@ def _least_common(n: Column, percent: int) -> Column:
     return F.least(smallest, p + F.floor(p / 2) + 1) - p + 1
 
 
-def _rows(kind: int, shingle, doc, n, common) -> pa.RecordBatch:
+_COLUMNS = ["kind", "shingle", "doc", "n", "common", "high", "low"]
+_ROWS = "kind byte, shingle long, doc long, n int, common int, high long, low long"
+_COUNTS = "doc long, n int, common int, high long, low long"
+
+
+def _rows(kind: int, shingle: np.ndarray, *values) -> pa.RecordBatch:
+    """Rows of one kind; columns that are not given are 0."""
     size = len(shingle)
-    full = lambda x, t: x if isinstance(x, np.ndarray) else np.full(size, x, t)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(size, kind, np.int8)), pa.array(np.asarray(shingle).view(np.int64)),
-         pa.array(full(doc, np.int64)), pa.array(full(n, np.int32).astype(np.int32)), pa.array(full(common, np.int32).astype(np.int32))],
-        names=["kind", "shingle", "doc", "n", "common"])
+    types = (np.int64, np.int32, np.int32, np.int64, np.int64)
+    rest = [np.array(np.broadcast_to(x, size), t) for x, t in zip([*values, 0, 0, 0, 0, 0], types)]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(size, kind, np.int8)), pa.array(shingle.view(np.int64)), *map(pa.array, rest)],
+                                      names=_COLUMNS)
 
 
-_ROWS = "kind byte, shingle long, doc long, n int, common int"
+def _digest(shingles: np.ndarray) -> np.ndarray:
+    """Two numbers from 0 up that only equal sets share."""
+    return (np.frombuffer(md5(shingles.tobytes()).digest(), np.uint64) >> np.uint64(1)).astype(np.int64)
 
 
-def _spread(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _spread(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], digests: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows to find out which shingles occur in more than one document.
 
     A shingle that several documents of this batch hold is settled here, and
@@ -84,10 +93,10 @@ def _spread(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> Iter
     repeated = after | before if len(shingles) else np.zeros(0, bool)
     common = np.bincount(owner[repeated], minlength=len(sets))
     # The document rows are spread by their id.
-    yield _rows(_DOCUMENT, docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), docs, sizes, common)
-    yield _rows(_SHINGLE, shingles[~repeated], docs[owner[~repeated]], 0, 0)
+    yield _rows(_DOCUMENT, docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), docs, sizes, common, digests[:, 0], digests[:, 1])
+    yield _rows(_SHINGLE, shingles[~repeated], docs[owner[~repeated]])
     first = repeated & ~before if len(shingles) else repeated
-    yield _rows(_COMMON, shingles[first], 0, 0, 0)
+    yield _rows(_COMMON, shingles[first])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,13 +106,12 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted(docs: np.ndarray) -> pa.RecordBatch:
         ids, n = np.unique(docs, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.zeros(len(ids), np.int32)), pa.array(n.astype(np.int32))],
-                                          names=["doc", "n", "common"])
+        return _rows(_SHINGLE, ids, ids, 0, n).select(_COLUMNS[2:])
 
     for batch in batches:
-        kind, shingle, doc, n, common = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+        kind, shingle, doc = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         own = kind == _DOCUMENT
-        yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(n[own]), pa.array(common[own])], names=["doc", "n", "common"])
+        yield batch.filter(pa.array(own)).select(_COLUMNS[2:])
         shingle, doc, kind = shingle[~own], doc[~own], kind[~own]
         if not len(shingle):
             continue
@@ -120,10 +128,11 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_counts(rows: DataFrame) -> DataFrame:
-    """``doc, n, common`` from the rows of :func:`_spread`."""
+    """Set size, number of common shingles and digest of every document, from the
+    rows of :func:`_spread`."""
     return (rows.repartition("shingle").sortWithinPartitions("shingle")
-            .mapInArrow(_settle, "doc long, n int, common int")
-            .groupBy("doc").agg(F.max("n").alias("n"), F.sum("common").alias("common")))
+            .mapInArrow(_settle, _COUNTS)
+            .groupBy("doc").agg(F.max("n").alias("n"), F.sum("common").alias("common"), F.max("high").alias("high"), F.max("low").alias("low")))
 
 
 def _batch_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -177,37 +186,42 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, sets = np.zeros(len(batch), np.int64), []
-            for i, s in enumerate(shingle_sets(batch.column(1), words)):
-                sizes[i] = len(s)
-                sets.append(s[:_sample(len(s), percent)])
-            yield from _spread(batch.column(0).to_numpy(), sizes, sets)
-
-    counts = save(_common_counts(texts.mapInArrow(sample, _ROWS)), "counts")
-
-    # What may have a link, with full sets; equal sets are one node from here on.
+    def shingles_of(part: Callable) -> Callable:
+        """Rows of :func:`_spread` for the shingles that ``part`` leaves of each set."""
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sizes, sets, digests = [], [], []
+                for s in shingle_sets(batch.column(1), words):
+                    sizes.append(len(s))
+                    sets.append(part(s))
+                    digests.append(_digest(s))
+                yield from _spread(batch.column(0).to_numpy(), np.array(sizes, np.int64), sets,
+                                   np.array(digests, np.int64).reshape(-1, 2))
+        return spread
+
+    smallest = shingles_of(lambda s: s[:_sample(len(s), percent)].copy())
+    counts = save(_common_counts(texts.mapInArrow(smallest, _ROWS)), "counts")
+
+    # What may have a link; equal sets are one node from here on.
     open_docs = counts.where((F.col("n") > 0) & (F.col("common") >= _least_common(F.col("n"), percent)))
+    equal = open_docs.groupBy("high", "low").agg(F.min("doc").alias("node"))
+    members = save(open_docs.select("doc", "high", "low").join(equal, ["high", "low"]).select("doc", "node"), "members")
+    with early_join_filters(spark):
+        nodes = save(texts.join(members.where("doc = node").select("doc"), "doc", "left_semi").distinct(), "nodes")
+
+    shared = save(_common_counts(nodes.mapInArrow(shingles_of(lambda s: s), _ROWS)).select("doc", "n", "common"), "shared")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
+            sets = list(shingle_sets(batch.column(1), words))
+            # Of the texts of a repeated id, the largest set counts.
+            largest = pa.array(np.fromiter(map(len, sets), np.int64, len(sets)) == batch.column(2).to_numpy())
+            found = [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), batch.column(2), batch.column(3)]
+            yield pa.RecordBatch.from_arrays(found, names=["doc", "shingles", "n", "common"]).filter(largest)
 
     with early_join_filters(spark):
-        sets = save(texts.join(open_docs.select("doc"), "doc", "left_semi").mapInArrow(full, "doc long, shingles binary")
-                    .withColumn("digest", F.md5("shingles")), "sets")
-    equal = save(sets.groupBy("digest").agg(F.min("doc").alias("node")), "equal")
-    members = sets.select("doc", "digest").join(equal, "digest").select("doc", "node")
-    nodes = sets.select("doc", "shingles").join(equal.select(F.col("node").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _spread(*_batch_sets(batch))
-
-    shared = _common_counts(nodes.mapInArrow(whole, _ROWS))
-    closer = save(nodes.join(shared.where(F.col("common") * 100 >= F.col("n") * percent), "doc"), "nodes")
+        closer = save(nodes.join(shared.where(F.col("common") * 100 >= F.col("n") * percent), "doc").select("doc", "text", "n", "common")
+                      .mapInArrow(full, "doc long, shingles binary, n int, common long"), "closer")
 
     # Rarest first: every node goes to the buckets of its few rarest shingles.
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
