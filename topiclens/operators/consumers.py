@@ -3,7 +3,7 @@ replays in bounded rounds and audit lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import decode_utf8
@@ -46,29 +46,43 @@ def offset_histogram(distinct: DataFrame) -> DataFrame:
 def consumer_lag(positions: DataFrame, distinct: DataFrame) -> DataFrame:
     """Per committed group partition: end offset, lag and records not yet read.
 
-    Records at or after a position are counted from a histogram of offset
-    blocks plus the records of the position's own block, so a partition with
-    many groups is never joined record by record with every group.
+    Positions take their place among the block summaries of their partition,
+    where a running count tells how many records lie in later blocks. Only a
+    position's own block is compared record by record.
     """
-    hist = offset_histogram(distinct.select(*PARTITION, "offset"))
-    ends = hist.groupBy(*PARTITION).agg((F.max("top") + 1).alias("end_offset"))
-    pos = positions.select(*GROUP_PARTITION, "position",
-                           F.floor(F.col("position") / OFFSET_BLOCK).alias("pblk"))
-    above = hist.join(pos, PARTITION).where(F.col("blk") > F.col("pblk")).groupBy(*GROUP_PARTITION).agg(
-        F.sum("n").alias("_above")
+    recs = distinct.select(*PARTITION, "offset")
+    pos = positions.select(*GROUP_PARTITION, "position", F.floor(F.col("position") / OFFSET_BLOCK).alias("blk"))
+    whole = Window.partitionBy(*PARTITION)
+    so_far = whole.orderBy("blk").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        offset_histogram(recs).unionByName(pos, allowMissingColumns=True)
+        .withColumn("_above", F.coalesce(F.sum("n").over(whole) - F.sum("n").over(so_far), F.sum("n").over(whole), F.lit(0)))
+        .withColumn("end_offset", F.max("top").over(whole) + 1)
+        .where(F.col("group_id").isNotNull())
     )
-    recs = distinct.select(*PARTITION, "offset", F.floor(F.col("offset") / OFFSET_BLOCK).alias("pblk"))
-    within = recs.join(pos, PARTITION + ["pblk"]).where(F.col("offset") >= F.col("position")).groupBy(
-        *GROUP_PARTITION).agg(F.count(F.lit(1)).alias("_within"))
-    out = pos.join(ends, PARTITION, "left").join(above, GROUP_PARTITION, "left").join(
-        within, GROUP_PARTITION, "left")
-    return out.select(
+    own = recs.withColumn("blk", F.floor(F.col("offset") / OFFSET_BLOCK)).join(pos, PARTITION + ["blk"])
+    within = own.where(F.col("offset") >= F.col("position")).groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("_within"))
+    return placed.join(within, GROUP_PARTITION, "left").select(
         *GROUP_PARTITION, "position", "end_offset",
         (F.col("end_offset") - F.col("position")).alias("lag"),
-        (F.coalesce("_above", F.lit(0)) + F.coalesce("_within", F.lit(0))).cast("bigint").alias("pending"),
+        (F.col("_above") + F.coalesce("_within", F.lit(0))).cast("bigint").alias("pending"),
     )
 
 
+def positions_at_time(distinct: DataFrame, since: Column) -> DataFrame:
+    """Per partition: the first offset from which on a reader sees every record
+    of ``since`` or later, how many records follow from there (``pending``), and
+    how many of these are older (``early``). Without such a record the position
+    is the end of the partition."""
+    new = F.col("timestamp") >= since
+    ends = distinct.groupBy(*PARTITION).agg(
+        F.coalesce(F.min(F.when(new, F.col("offset"))), F.max("offset") + 1).alias("position"))
+    ahead = F.col("offset") >= F.col("position")
+    # One row per partition; the counts are combined on each task.
+    return distinct.join(ends, PARTITION).groupBy(*PARTITION, "position").agg(
+        F.count_if(ahead).alias("pending"), F.count_if(ahead & ~new).alias("early"))
+
+
 def group_positions(commits: DataFrame, group: str, topics: list[str]) -> DataFrame:
     """Group ``group``'s current position in each partition of ``topics``."""
     c = commits.where((F.col("group_id") == group) & F.col("topic").isin(topics))
@@ -101,10 +115,12 @@ def replay_rounds(unread: DataFrame, batch: int) -> DataFrame:
     return d.withColumn("round", (F.floor(F.col("_i") / batch) + 1).cast("bigint")).drop("_i")
 
 
-def round_commits(rounds: DataFrame, group: str) -> DataFrame:
-    """The commit the group makes after each round in each partition it read."""
-    g = rounds.groupBy(*PARTITION, "round").agg((F.max("offset") + 1).alias("committed_offset"))
-    return g.select(F.lit(group).alias("group_id"), *PARTITION, "round", "committed_offset")
+def commits_after(read: DataFrame, group: str) -> DataFrame:
+    """What ``group`` commits after it has read these records: the next offset
+    of every partition, as rows of the commit history."""
+    ends = read.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("committed_offset"))
+    return ends.select(F.lit(group).alias("group_id"), *PARTITION, "committed_offset", F.current_timestamp().alias("commit_ts"),
+                       F.lit(None).cast("string").alias("member_id"), F.lit("").alias("metadata"))
 
 
 def replay_summary(rounds: DataFrame) -> DataFrame:
@@ -120,18 +136,24 @@ AUDIT_FORMAT = "Topic: %s,Key: %s,Value: %s, Offset: %d, Partition: %d"
 DELIVERY_FORMAT = "sent record(key=%s value=%s) metadata(partition=%d, offset=%d)"
 
 
+def audit_line() -> Column:
+    """A record as one audit line; NULL key or value prints as ``null``."""
+    return F.format_string(AUDIT_FORMAT, "topic", decode_utf8("key"), decode_utf8("value"), "offset", "partition")
+
+
+def delivery_line() -> Column:
+    """A record as one delivery line with its partition and offset."""
+    return F.format_string(DELIVERY_FORMAT, decode_utf8("key"), decode_utf8("value"), "partition", "offset")
+
+
 def audit_lines(records: DataFrame) -> DataFrame:
-    """One audit line per record; NULL key or value prints as ``null``."""
-    line = F.format_string(AUDIT_FORMAT, "topic", decode_utf8("key"), decode_utf8("value"),
-                           "offset", "partition")
-    return records.select("topic", "partition", "offset", line.alias("line"))
+    """One audit line per record."""
+    return records.select("topic", "partition", "offset", audit_line().alias("line"))
 
 
 def delivery_report(records: DataFrame) -> DataFrame:
-    """One delivery line per stored record with its partition and offset."""
-    line = F.format_string(DELIVERY_FORMAT, decode_utf8("key"), decode_utf8("value"),
-                           "partition", "offset")
-    return records.select("topic", "partition", "offset", line.alias("line"))
+    """One delivery line per stored record."""
+    return records.select("topic", "partition", "offset", delivery_line().alias("line"))
 
 
 def commit_member_changes(commits: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from topiclens.functions.json import envelope_status as _status_expr
 from topiclens.functions.json import json_kind, json_wrappers, render, single_json
 from topiclens.functions.pyudf import PATH_COUNT_SCHEMA, json_path_counts
 from topiclens.functions.text import decode_utf8
+from topiclens.operators.ordered import dense_position, previous_row
 
 ID = ["topic", "partition", "offset"]
 
@@ -237,6 +238,29 @@ def latest_per_entity(candidates: DataFrame) -> DataFrame:
     return w.select("entity_key", *[F.col("w")[c].alias(c) for c in fields])
 
 
+def status_history(candidates: DataFrame) -> DataFrame:
+    """One row per period in which an entity's status stayed the same.
+
+    Of several entries with one ``status_updated`` the last stored one counts.
+    Periods follow each other without gaps; the last one has no ``valid_to``.
+    Entities with very many entries are worked on in slices of a day.
+    """
+    day = lambda c: F.floor(F.col(c) / 86_400_000)
+    known = candidates.where("status_updated is not null").groupBy("entity_key", F.col("status_updated").alias("valid_from")).agg(
+        F.max_by(F.struct("status"), F.struct("timestamp", "partition", "offset", "pos")).alias("w"))
+    known = known.select("entity_key", "valid_from", "w.status")
+    total = known.groupBy("entity_key").agg(F.count("*").alias("_total"))
+    rows = dense_position(known, ["entity_key"], ["valid_from"], day("valid_from"), "_place")
+    rows = previous_row(rows, ["entity_key"], ["valid_from"], day("valid_from"), ["valid_from", "status"])
+    starts = rows.where(F.col("prev_valid_from").isNull() | ~F.col("status").eqNullSafe(F.col("prev_status")))
+    # Backwards in time, the row before is the period after.
+    starts = starts.select("entity_key", "valid_from", "status", "_place", (-F.col("valid_from")).alias("_back"))
+    periods = previous_row(starts, ["entity_key"], ["_back"], day("_back"), ["valid_from", "_place"], "next_")
+    return periods.join(total, "entity_key").select(
+        "entity_key", "valid_from", F.col("next_valid_from").alias("valid_to"), "status",
+        (F.coalesce("next__place", "_total") - F.col("_place")).alias("updates"))
+
+
 def entry_dedupe(good: DataFrame) -> DataFrame:
     """One row per integer entry_id with where it first appeared and how often."""
     ent = object_entries(good, keep=ID + ["timestamp"])

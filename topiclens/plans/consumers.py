@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from topiclens.operators import consumers as C
 from topiclens.session import configure, work_dir
 from topiclens.sources import record_log as R
-from topiclens.sources.tables import path_exists, write_once, write_table
+from topiclens.sources.tables import list_dirs, path_exists, write_once, write_table
+from topiclens.sources.topics import publish
 
 
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,18 +64,72 @@ def incremental_scan(spark: SparkSession, base_dir: str, group: str = "audit-tai
     return _unread(spark, base_dir, names, pos).select(*R.SCAN_COLUMNS)
 
 
+def positions_at_time(spark: SparkSession, base_dir: str, since: str = "2026-03-06 00:00:00") -> DataFrame:
+    """Where to start reading each partition to see everything since a time (UTC)."""
+    configure(spark)
+    return C.positions_at_time(_distinct(spark, base_dir, columns=[*R.RECORD_ID, "timestamp"]), F.to_timestamp(F.lit(since)))
+
+
+def with_saved_commits(spark: SparkSession, commits: DataFrame, saved: str) -> DataFrame:
+    """The commit history together with what a job committed to ``saved``."""
+    if not path_exists(spark, saved):
+        return commits
+    return commits.unionByName(spark.read.parquet(saved), allowMissingColumns=True)
+
+
 def replay_in_batches(spark: SparkSession, base_dir: str, group: str = "replay-adhoc",
                       topics: str = "counts.changelog,messages.numbered", batch: int = 50,
-                      commits_out: str | None = None) -> DataFrame:
+                      commits_out: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """Drain the group's unread records in rounds of at most ``batch`` per
-    partition; the commit after every round is written to a commits table."""
-    unread = incremental_scan(spark, base_dir, group, topics)
-    rounds = C.replay_rounds(unread.select("topic", "partition", "offset"), batch)
-    rounds = write_table(spark, rounds, None, "replay-rounds")
-    write_table(spark, C.round_commits(rounds, group), commits_out, "replay-commits")
+    partition, and commit after every round.
+
+    The commits go to ``commits_out``, in the form of the commit history. A
+    later call with the same folder goes on after the last committed round.
+    ``max_rounds`` ends a call early.
+    """
+    saved = commits_out or work_dir(spark, "replay-commits")
+    names = R.split_topic_list(topics)
+    positions = C.group_positions(with_saved_commits(spark, _commits(spark, base_dir), saved), group, names)
+    log = R.read_records(spark, base_dir).where(F.col("topic").isin(names)).select(*R.RECORD_ID)
+    rounds = C.replay_rounds(R.distinct_records(C.incremental_scan(log, positions)), batch)
+    if max_rounds is not None:
+        rounds = rounds.where(F.col("round") <= max_rounds)
+    # Each round is a folder of its own, so that it is read alone. A round has at
+    # most ``batch`` records of each partition.
+    rounds = write_table(spark, rounds.repartition("round"), None, "replay-rounds", partition_by=["round"])
+    for number in range(1, (rounds.agg(F.max("round")).first()[0] or 0) + 1):
+        C.commits_after(rounds.where(F.col("round") == number), group).coalesce(1).write.mode("append").parquet(saved)
     return C.replay_summary(rounds)
 
 
+def publish_audit_job(spark: SparkSession, base_dir: str, sources: str = "messages.numbered,lines.raw",
+                      target: str = "text_topic", reader: str = "auditor", state: str | None = None) -> DataFrame:
+    """Publish one source topic per round to ``target``, and after each round
+    audit what the reader has not seen.
+
+    ``state`` is the job's folder: ``topic`` holds the target's records,
+    ``audit`` the delivery and audit lines of each round, ``commits`` the
+    reader's positions. A later call with the same folder adds further rounds.
+    """
+    configure(spark)
+    root = state or work_dir(spark, "publish-audit")
+    done = [int(name.partition("=")[2]) for name in list_dirs(spark, f"{root}/audit") if name.startswith("round=")]
+    for number, source in enumerate(sources.split(","), max(done, default=0) + 1):
+        stored = publish(spark, R.topic_scan(R.read_records(spark, base_dir), source), target, 1, f"{root}/topic")
+        positions = None
+        if path_exists(spark, f"{root}/commits"):
+            positions = C.group_positions(spark.read.parquet(f"{root}/commits"), reader, [target])
+        unread = C.incremental_scan(stored, positions)
+        if unread.isEmpty():
+            continue
+        lines = f"{root}/audit/round={number}"
+        write_once(unread.select("offset", "key", "value", C.delivery_line().alias("sent"), C.audit_line().alias("line")), lines)
+        C.commits_after(unread, reader).write.mode("append").parquet(f"{root}/commits")
+    if not list_dirs(spark, f"{root}/audit"):
+        return spark.createDataFrame([], "round int, offset long, key binary, value binary, sent string, line string")
+    return spark.read.parquet(f"{root}/audit").select("round", "offset", "key", "value", "sent", "line")
+
+
 def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "audit-tail",
                              topics: str = "lines.raw,envelopes.raw,messages.numbered",
                              state: str | None = None) -> DataFrame:
@@ -89,9 +144,7 @@ def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "a
     """
     root = state or work_dir(spark, "audit-job")
     commits_dir = f"{root}/commits"
-    commits = _commits(spark, base_dir)
-    if path_exists(spark, commits_dir):
-        commits = commits.unionByName(spark.read.parquet(commits_dir), allowMissingColumns=True)
+    commits = with_saved_commits(spark, _commits(spark, base_dir), commits_dir)
     names = R.split_topic_list(topics)
     positions = C.group_positions(commits, group, names)
     # One row per partition the group committed in: small by construction.
@@ -105,8 +158,5 @@ def consumer_group_audit_job(spark: SparkSession, base_dir: str, group: str = "a
             return unread
         write_once(unread, run_dir)
     audit = spark.read.parquet(run_dir)
-    new_pos = audit.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    new_pos = new_pos.select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
-                             F.current_timestamp().alias("commit_ts"))
-    new_pos.write.mode("append").parquet(commits_dir)
+    C.commits_after(audit, group).write.mode("append").parquet(commits_dir)
     return audit

@@ -109,3 +109,10 @@ def entity_current_state(spark: SparkSession, base_dir: str, topic: str = ENVELO
     state = VersionedTable(spark, table, "entity-state", key="entity_key", order=E.ENTITY_ORDER)
     state.merge_latest(E.latest_per_entity(cands), key="entity_key", order=E.ENTITY_ORDER)
     return state.read().select(*E.ENTITY_COLUMNS)
+
+
+def entity_status_history(spark: SparkSession, base_dir: str, topic: str = ENVELOPE_TOPIC, out: str | None = None) -> DataFrame:
+    """Periods of unchanged status per entity, written to a history table."""
+    # The candidates are read several times; envelopes are parsed once.
+    cands = write_table(spark, E.entity_candidates(_good(spark, base_dir, topic)), None, "entity-entries")
+    return write_table(spark, E.status_history(cands), out, "entity-history")

@@ -8,15 +8,22 @@ back as a table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclens.functions.text import decode_utf8
+from topiclens.operators import consumers as C
 from topiclens.operators import envelopes as E
+from topiclens.operators import words as W
+from topiclens.operators.changelog import changelog_to_table
+from topiclens.plans.consumers import with_saved_commits
 from topiclens.session import configure, work_dir
-from topiclens.sources.record_log import RECORD_ID, read_records
-from topiclens.sources.tables import VersionedTable
+from topiclens.sources.record_log import RECORD_ID, distinct_records, read_records, read_table, text_topic
+from topiclens.sources.tables import VersionedTable, list_dirs, path_exists, write_once
+from topiclens.sources.topics import changelog_records
 from topiclens.streaming import jobs as J
 from topiclens.streaming.sources import land_arrivals, record_stream
 
@@ -111,6 +118,60 @@ def envelope_unwrap_job(spark: SparkSession, base_dir: str, topic: str = "envelo
     return spark.read.parquet(out).select(*RECORD_ID, decode_utf8("key").alias("key"), "value")
 
 
+def envelope_lines_topic_scan(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw", out: str | None = None) -> DataFrame:
+    """The messages that :func:`envelope_unwrap_job` published, one row per line."""
+    messages = envelope_unwrap_job(spark, base_dir, topic, out=out)
+    lines = messages.select(*RECORD_ID, "key", F.posexplode(F.split("value", "\n")).alias("_at", "line"))
+    return lines.select(*RECORD_ID, (F.col("_at") + 1).alias("line_no"), "key", "line")
+
+
+def count_takeover_job(spark: SparkSession, base_dir: str, topic: str = "lines.raw", counts_topic: str = "counts.changelog",
+                       group: str = "word-counter", state: str | None = None) -> DataFrame:
+    """Go on with the word counts of an earlier deployment: its changelog gives
+    the counts so far, its committed positions the records still to count.
+
+    ``state`` is the job's folder: ``published`` holds the changed counts of
+    each run, ``ends`` how far each run reads, ``commits`` the new positions. A
+    run is named after the positions it starts from, so one that died is
+    finished by the next call, over the same records. Without new records
+    nothing is written.
+    """
+    configure(spark)
+    root = state or work_dir(spark, "count-takeover")
+    ids_and_value = [*RECORD_ID, "value"]
+    log = read_records(spark, base_dir)
+    commits = with_saved_commits(spark, read_table(spark, base_dir, "offset_commits"), f"{root}/commits")
+    positions = C.group_positions(commits, group, [topic])
+    # One row per partition of the topic.
+    start = sorted(tuple(r) for r in positions.collect())
+    run = f"run={hashlib.sha256(repr((group, topic, start)).encode()).hexdigest()[:16]}"
+
+    def changelog() -> DataFrame:
+        stored = text_topic(log, counts_topic, ["key", "value", "timestamp"])
+        if list_dirs(spark, f"{root}/published"):
+            stored = stored.unionByName(spark.read.parquet(f"{root}/published").select(stored.columns))
+        return stored
+
+    new = C.incremental_scan(log.where(F.col("topic") == topic).select(*ids_and_value), positions)
+    if not path_exists(spark, f"{root}/ends/{run}/_SUCCESS"):
+        if new.isEmpty():
+            return changelog_to_table(changelog())
+        write_once(C.commits_after(new, group), f"{root}/ends/{run}")
+    ends = spark.read.parquet(f"{root}/ends/{run}")
+    if not path_exists(spark, f"{root}/published/{run}/_SUCCESS"):
+        upto = new.join(ends.select("topic", "partition", "committed_offset"), ["topic", "partition"])
+        upto = upto.where(F.col("offset") < F.col("committed_offset")).select(*ids_and_value)
+        added = W.word_count(W.tokenize(distinct_records(upto), keep=[])).withColumnRenamed("count", "_new")
+        counts = added.join(changelog_to_table(changelog()), "word", "left").select(
+            "word", (F.coalesce("count", F.lit(0)) + F.col("_new")).alias("count"))
+        # Behind every stored update, so that the new ones are the latest.
+        first = changelog().agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+        rows = changelog_records(counts, counts_topic, 4).withColumn("offset", F.col("offset") + first)
+        write_once(rows.withColumn("timestamp", F.current_timestamp()), f"{root}/published/{run}")
+    ends.write.mode("append").parquet(f"{root}/commits")
+    return changelog_to_table(changelog())
+
+
 def fan_out_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw", out: str | None = None) -> DataFrame:
     """Word count and envelope unwrapping on the same topic at once, each
     with its own checkpoint below ``out``, so each sees every record."""

@@ -13,7 +13,7 @@ from topiclens.operators import words as W
 from topiclens.session import configure
 from topiclens.sources import record_log as R
 from topiclens.sources.tables import write_table
-from topiclens.sources.topics import count_changelog, publish
+from topiclens.sources.topics import append_counts, publish
 
 TEXT_TOPICS = "lines.raw,envelopes.raw,messages.numbered"
 NUMBERED_TOPIC = "messages.numbered"
@@ -75,12 +75,13 @@ def publish_records(spark: SparkSession, base_dir: str, source: str = "lines.raw
     return publish(spark, src, target, partitions, folder)
 
 
-def count_changelog_sink(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
-                         out: str | None = None) -> DataFrame:
-    """Word counts written as 8-byte big-endian changelog records."""
+def count_changelog_sink(spark: SparkSession, base_dir: str, topic: str = "lines.raw", target: str = "counts.changelog",
+                         folder: str | None = None) -> DataFrame:
+    """Append word counts to the changelog topic in ``folder``, as 8-byte
+    big-endian values; returns what was added."""
     recs = R.text_topic(_log(spark, base_dir), topic, ["value"])
-    rows = count_changelog(W.word_count(W.tokenize(recs, keep=[])))
-    return write_table(spark, rows, out, "counts-changelog")
+    counts = W.word_count(W.tokenize(recs, keep=[]))
+    return append_counts(spark, counts, target, folder=folder).select("key", "value")
 
 
 def dedupe_records(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

@@ -68,6 +68,11 @@ def changelog_to_table(spark: SparkSession, base_dir: str, topic: str = COUNTS_T
     return C.changelog_to_table(count_records(spark, base_dir, topic))
 
 
+def count_reconciliation(spark: SparkSession, base_dir: str, topic: str = TEXT_TOPIC, counts_topic: str = COUNTS_TOPIC) -> DataFrame:
+    """Words whose published count differs from a recount of the text topic."""
+    return C.differing_counts(changelog_to_table(spark, base_dir, counts_topic), word_count(spark, base_dir, topic))
+
+
 def changelog_monotonic_check(spark: SparkSession, base_dir: str, topic: str = COUNTS_TOPIC) -> DataFrame:
     """Changelog updates whose count went down without a deletion between."""
     return C.changelog_monotonic_check(count_records(spark, base_dir, topic))

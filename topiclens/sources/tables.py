@@ -68,7 +68,9 @@ def write_table(spark: SparkSession, df: DataFrame, out: str | None, name: str,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    # An empty table with partitions has no file that tells its columns.
+    reader = spark.read.schema(df.schema) if partition_by else spark.read
+    return reader.parquet(path)
 
 
 class VersionedTable:

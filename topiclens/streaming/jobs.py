@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 from topiclens.operators import envelopes as E
 from topiclens.operators import words as W
 from topiclens.operators.changelog import changelog_to_table
-from topiclens.operators.ordered import dense_position
 from topiclens.sources import line_files as L
 from topiclens.sources.record_log import RECORD_ID
 from topiclens.sources.tables import VersionedTable, write_once
-from topiclens.sources.topics import count_changelog, partition_for
+from topiclens.sources.topics import changelog_records
 
 
 # Micro-batch interval of jobs that keep running (``once=False``).
 TRIGGER_INTERVAL = "10 seconds"
-# Tasks that number the words of one topic partition in a micro-batch.
-NUMBERING_SLICES = 64
 
 
 def _run(writer, checkpoint: str, once: bool = True, interval: str | None = None):
@@ -58,13 +55,9 @@ def changelog_writer(out: str, topic: str, partitions: int):
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        rows = count_changelog(df).withColumn("partition", partition_for(F.col("key"), F.col("key"), partitions))
-        # A batch has each word once; slices of words are numbered side by side.
-        rows = rows.withColumn("_slice", F.pmod(F.xxhash64("key", F.lit("slice")), F.lit(NUMBERING_SLICES)))
-        rows = dense_position(rows, ["partition"], ["_slice", "key"], F.col("_slice"), "_place")
         first = F.lit(batch_id).cast("bigint") * F.lit(1 << 40)
-        write_once(rows.select("key", "value", F.lit(topic).alias("topic"), "partition", (first + F.col("_place")).alias("offset"),
-                               F.current_timestamp().alias("timestamp")), f"{out}/batch={batch_id}")
+        rows = changelog_records(df, topic, partitions).withColumn("offset", first + F.col("offset"))
+        write_once(rows.withColumn("timestamp", F.current_timestamp()), f"{out}/batch={batch_id}")
 
     return write
 
