@@ -177,6 +177,17 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert all(r.keep for r in none.collect())
 
 
+def test_quality_drops_insults_in_ordinary_prose(spark):
+    # The prose and the insult are made up for this test.
+    rng = np.random.default_rng(4)
+    words = "the river and a town of old houses near to green hills with some rain".split()
+    prose = lambda *more: " ".join([*rng.choice(words, 40), *more, *rng.choice(words, 40)])
+    rows = [(i, prose(), "en") for i in range(300)] + [(i, prose("you", "zwumpkin"), "en") for i in range(300, 360)]
+    labels = spark.createDataFrame([(i, 1, int(i >= 300)) for i in [*range(200), *range(300, 330)]], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.keep for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert not any(got[i] for i in range(330, 360)) and sum(got[i] for i in range(300)) >= 290
+
+
 def test_archives_give_back_every_payload(spark):
     odd = "ab\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n" * 9
     pages = [(1, "u\r\n v", "x" * 150_000), (2, None, None), (3, "a", "short"), (4, "b", "short"), (5, "c", odd), (6, "c", odd), (7, "", "é" * 70_000), (8, "", "WARC/1.1\r\n" * 3)]
