@@ -115,6 +115,15 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert got[3] == "own text number 3 that is long enough" and got[20] == "a copied article\nof two lines" and got[40] is None and got[41] == ""
 
 
+def test_notices_go_whatever_share_they_make_up(spark):
+    notice = "All rights reserved by the owners of this page and of everything on it."
+    rows = [(i, f"page {i}\n{notice}", f"s{i}") for i in range(9)] + [(10, notice, "s1")]
+    rows += [(i, f"a copied article\nof two lines\n{notice}", f"s{i}") for i in range(20, 29)]
+    got = {r.doc_id: r for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), removed_col="n").collect()}
+    assert (got[3].text, got[3].n) == ("page 3", 1) and got[10].text == ""
+    assert (got[20].text, got[20].n) == ("a copied article\nof two lines", 1)
+
+
 def edits_by_hand(pattern, text):
     row = [0] * (len(text) + 1)
     for i, p in enumerate(pattern, 1):
