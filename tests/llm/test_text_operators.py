@@ -207,6 +207,19 @@ def test_archives_give_back_every_payload(spark):
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 5) if i == 6 else ("response", None))
 
 
+def test_archives_keep_repeated_rows_and_rows_without_id(spark):
+    long, short = "x" * 150_000, "y" * 200
+    marked = long + "\nWARC/1.1\r\n"
+    pages = [(1, "a", long), (1, "a", long), (2, "b", long), (3, "c", "tiny"), (3, "c", "tiny"), (4, "d", marked), (None, "e", short), (None, "e", short), (None, "f", None)]
+    got = archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    key = lambda i, html: (i or 0, len(html or ""), hashlib.sha256((html or "").encode()).hexdigest())
+    assert sorted((r.page_id or 0, r.payload_bytes, r.payload_digest) for r in got) == sorted(key(i, html) for i, _, html in pages)
+    assert sorted((r.page_id or 0, r.refers_to or 0) for r in got if r.record_type == "revisit") == [(0, 0), (1, 1), (2, 1)]
+    # Below the least size for revisits, both rows have segments of their own.
+    got = archive_pages(spark.createDataFrame(pages[:2], "page_id long, url string, html string"), least_bytes=1_000_000).collect()
+    assert [(r.payload_bytes, r.payload_digest) for r in got] == [key(1, long)[1:]] * 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (near_duplicate_groups(none), edit_report(none), personal_data_report(none), balanced_shards(none), remove_boilerplate(none)):

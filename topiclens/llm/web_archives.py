@@ -29,23 +29,29 @@ def _field(name: str, value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(_LINE)), F.lit(""))
 
 
-def _record_id(page: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+def _record_id(record: Column, segment: Column | None = None) -> Column:
+    end = [F.lit(":"), segment.cast("string")] if segment is not None else []
+    return F.concat(F.lit("<urn:uuid:"), record, *end, F.lit(">"))
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", least_bytes: int = 100,
                    segment_bytes: int = SEGMENT_BYTES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
     """Write every page as a WARC record below ``path`` (a new folder).
 
-    Of the pages with equal payloads of at least ``least_bytes`` that with the
-    smallest id is a ``response``; the others are ``revisit`` records that refer
-    to it and carry no payload. A NULL page counts as empty.
+    Every row gets a record id of its own, also when it repeats another row or
+    has no page id. Of the rows with equal payloads of at least ``least_bytes``
+    one with the smallest page id is a ``response``; the others are ``revisit``
+    records that refer to it and carry no payload. A NULL page counts as empty.
     """
-    own = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.encode(F.coalesce(F.col(html_col), F.lit("")), "utf-8").alias("payload"))
+    # Record ids are random, so they are written down before anything refers to them.
+    numbered = work_dir(pages.sparkSession, "numbered-pages")
+    pages.select(F.expr("uuid()").alias("record"), F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).write.parquet(numbered)
+    pages = pages.sparkSession.read.parquet(numbered)
+    own = pages.select("record", "page", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
     own = own.withColumn("digest", F.sha2("payload", 256)).withColumn("bytes", F.length("payload"))
-    first = (own.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("copies"))
-             .where("copies > 1").select("digest", "first"))
-    own = own.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("page") != F.col("first"), F.lit(False)))
+    first = (own.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min(F.struct(F.col("page").isNull(), "page", "record")).alias("first"), F.count("*").alias("copies"))
+             .where("copies > 1").select("digest", F.col("first.record").alias("first"), F.col("first.page").alias("first_page")))
+    own = own.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("record") != F.col("first"), F.lit(False)))
 
     # A segment also ends inside any "WARC/1.1" line that the payload itself
     # has, so that what looks like a record's begin in an archive always is one.
@@ -61,15 +67,17 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     rows = rows.withColumn("http", http)
     header = F.concat(
         _field("WARC-Type", kind),
-        _field("WARC-Record-ID", F.when(first_part, _record_id(F.col("page"))).otherwise(F.concat(F.lit("<urn:page:"), "page", F.lit(":"), F.col("at") + 1, F.lit(">")))),
+        _field("WARC-Record-ID", F.when(first_part, _record_id(F.col("record"))).otherwise(_record_id(F.col("record"), F.col("at") + 1))),
+        _field("Page-ID", F.col("page")),
         _field("WARC-Date", date),
         _field("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")),
         _field("Content-Type", F.when(first_part, "application/http; msgtype=response")),
         _field("WARC-Payload-Digest", F.when(first_part, F.concat(F.lit("sha256:"), "digest"))),
         _field("WARC-Refers-To", F.when(F.col("again"), _record_id(F.col("first")))),
+        _field("Refers-To-Page-ID", F.when(F.col("again"), F.col("first_page"))),
         _field("WARC-Profile", F.when(F.col("again"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _field("WARC-Segment-Number", F.when(many, F.col("at") + 1)),
-        _field("WARC-Segment-Origin-ID", F.when(~first_part, _record_id(F.col("page")))),
+        _field("WARC-Segment-Origin-ID", F.when(~first_part, _record_id(F.col("record")))),
         _field("Content-Length", F.length("http") + F.length("part")), F.lit(_LINE))
     record = F.concat(F.encode(F.concat(F.lit(f"WARC/1.1{_LINE}"), header, "http"), "utf-8"), F.encode("part", "iso-8859-1"))
     rows.select(record.cast("string").alias("value")).write.option("lineSep", _LINE * 2).option("compression", "gzip").text(path)
@@ -77,38 +85,41 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of the archives below ``path``, one row per record or segment:
-    ``page, segment, record_type, refers_to, declared`` (the digest in the
-    header) and ``chunk`` (payload bytes)."""
+    ``record`` (the same for all segments of a payload), ``page, segment,
+    segmented, record_type, origin`` (the record that a revisit refers to),
+    ``refers_to`` (its page), ``declared`` (the digest in the header) and
+    ``chunk`` (payload bytes)."""
     raw = spark.read.option("lineSep", _BREAK).text(path).select(F.col("value").cast("binary").alias("raw"))
     text = F.regexp_replace(F.decode("raw", "iso-8859-1"), r"\AWARC/1\.1\r\n", "")
     own = raw.select(text.alias("text")).withColumn("head", F.substring_index("text", _LINE * 2, 1))
     field = lambda name: F.nullif(F.regexp_extract("head", rf"(?m)^{name}: ([^\r]*)", 1), F.lit(""))
-    number = lambda name: F.regexp_extract(field(name), r"urn:page:(-?[0-9]+)", 1)
+    record = lambda name: F.regexp_extract(field(name), r"urn:uuid:([0-9a-f-]+)", 1)
     own = own.select(
         "text", F.length("head").alias("start"), field("WARC-Type").alias("record_type"),
         F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"), field("WARC-Segment-Number").isNotNull().alias("segmented"),
-        number("WARC-Record-ID").cast("long").alias("page"), number("WARC-Refers-To").cast("long").alias("refers_to"),
+        record("WARC-Record-ID").alias("record"), record("WARC-Refers-To").alias("origin"),
+        field("Page-ID").cast("long").alias("page"), field("Refers-To-Page-ID").cast("long").alias("refers_to"),
         F.regexp_extract(field("WARC-Payload-Digest"), "sha256:(.*)", 1).alias("declared"), field("Content-Length").cast("int").alias("length"))
     body = F.substring("text", F.col("start") + 5, F.col("length"))
     # The first segment begins with the HTTP header of the response.
     chunk = F.when(F.col("segment") == 1, F.substring(body, F.instr(body, _LINE * 2) + 4, F.col("length"))).otherwise(body)
-    return own.select("page", "segment", "segmented", "record_type", "refers_to", "declared", F.encode(chunk, "iso-8859-1").alias("chunk"))
+    return own.select("record", "page", "segment", "segmented", "record_type", "origin", "refers_to", "declared", F.encode(chunk, "iso-8859-1").alias("chunk"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Length and digest of payloads whose chunks come in order, one after the other."""
-    page, size, digest = None, 0, None
+    record, page, size, digest = None, None, 0, None
 
     def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([page], pa.int64()), pa.array([size], pa.int64()), pa.array([digest.hexdigest()])],
-                                          names=["page", "payload_bytes", "payload_digest"])
+        return pa.RecordBatch.from_arrays([pa.array([record]), pa.array([page], pa.int64()), pa.array([size], pa.int64()), pa.array([digest.hexdigest()])],
+                                          names=["record", "page", "payload_bytes", "payload_digest"])
 
     for batch in batches:
-        for own, chunk in zip(batch.column(0).to_pylist(), batch.column(2)):
-            if digest is None or own != page:
+        for own, own_page, chunk in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3)):
+            if digest is None or own != record:
                 if digest:
                     yield row()
-                page, size, digest = own, 0, hashlib.sha256()
+                record, page, size, digest = own, own_page, 0, hashlib.sha256()
             digest.update(chunk.as_buffer())
             size += len(chunk.as_buffer())
     if digest:
@@ -116,7 +127,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def archive_contents(records: DataFrame) -> DataFrame:
-    """One row per page of :func:`read_archives`: ``page_id, payload_bytes,
+    """One row per archived page of :func:`read_archives`: ``page_id, payload_bytes,
     payload_digest`` of the payload as read, ``record_type`` and ``refers_to``.
 
     A revisit has the payload of the record that it refers to. Payloads in
@@ -124,23 +135,23 @@ def archive_contents(records: DataFrame) -> DataFrame:
     """
     spark = records.sparkSession
     whole = F.col("segmented") == F.lit(False)
-    spread = records.where(~whole).select("page", "segment", "chunk").repartition("page").sortWithinPartitions("page", "segment")
-    long = spread.mapInArrow(_digests, "page long, payload_bytes long, payload_digest string")
+    spread = records.where(~whole).select("record", "page", "segment", "chunk").repartition("record").sortWithinPartitions("record", "segment")
+    long = spread.mapInArrow(_digests, "record string, page long, payload_bytes long, payload_digest string")
     short = records.where(whole & (F.col("record_type") != "revisit")).select(
-        "page", F.length("chunk").cast("long").alias("payload_bytes"), F.sha2("chunk", 256).alias("payload_digest"))
+        "record", "page", F.length("chunk").cast("long").alias("payload_bytes"), F.sha2("chunk", 256).alias("payload_digest"))
     path = work_dir(spark, "archive-payloads")
     short.unionByName(long).write.parquet(path)
     payloads = spark.read.parquet(path)
-    again = records.where("record_type = 'revisit'").select("page", "refers_to")
+    again = records.where("record_type = 'revisit'").select("page", "origin", "refers_to")
     return (payloads.select("page", "payload_bytes", "payload_digest", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"))
-            .unionByName(again.join(payloads.withColumnRenamed("page", "refers_to"), "refers_to")
+            .unionByName(again.join(payloads.select(F.col("record").alias("origin"), "payload_bytes", "payload_digest"), "origin")
                          .select("page", "payload_bytes", "payload_digest", F.lit("revisit").alias("record_type"), "refers_to")))
 
 
 def archive_pages(pages: DataFrame, path: str | None = None, id_col: str = "page_id", **options) -> DataFrame:
     """Write ``pages`` to archives, below ``path`` or in a new shared folder, and
-    report what reading them back gives. Ids must be whole numbers without
-    repeats; rows with a NULL id are not archived."""
+    report what reading them back gives. Ids must be whole numbers or
+    NULL; repeated rows each come back."""
     path = path or work_dir(pages.sparkSession, "archives")
-    write_archives(pages.where(F.col(id_col).isNotNull()), path, id_col=id_col, **options)
+    write_archives(pages, path, id_col=id_col, **options)
     return archive_contents(read_archives(pages.sparkSession, path)).withColumnRenamed("page", id_col)
