@@ -149,6 +149,16 @@ def test_benchmark_leaks(spark):
     assert {r.doc_id for r in without_leaks(docs_, bench).collect()} == {3, 4, 5}
 
 
+def test_page_text_in_wrappers_with_telling_names():
+    story = "<p>A long first paragraph, with commas, of the story itself.</p><p>A second one, also long enough, to count.</p>"
+    text = "A long first paragraph, with commas, of the story itself.\nA second one, also long enough, to count."
+    assert main_text(f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">Other, things.</div></div>') == text
+    assert main_text(f'<div class="post comments-open">{story}<div id="comments"><p>I, like, it.</p></div></div>') == text
+    assert main_text(f'<form id="page"><div>{story}</div><div class="search">Find</div></form>') == text
+    assert main_text(f'<div>{story}</div><div id="comments">{"<p>I, like, it, very much.</p>" * 9}</div>') == text
+    assert main_text(f"<body><section>{story}</section><section>Short.</section><section>{story}</section></body>") == f"{text}\nShort.\n{text}"
+
+
 def test_page_text():
     page = """<html><head><title>t</title><script>"</p>"</script></head><body><nav><a href=x>Menu</a></nav><div class="ad">Buy, now, this.</div>
     <article><h1>A &amp; B</h1><p>First   paragraph, <b>bold</b>.<p>Second<br>line</article><div id="comments"><p>I, like, it.</p></div><footer>f</footer>"""

@@ -3,7 +3,8 @@
 Every paragraph gives points for its length and commas to the elements around
 it, fewer the further out they are and the more of its text is links. The
 element with most points holds the article; siblings that read like text belong
-to it too.
+to it too. Names such as "sidebar" or "comments" make the text below an element
+count for less, as they also stand on elements around whole articles.
 """
 
 from __future__ import annotations
@@ -25,26 +26,31 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-_DROPPED = frozenset("""nav footer aside form button select option input label dialog menu template svg canvas object audio video
+_DROPPED = frozenset("""nav footer aside button select option input label dialog menu template svg canvas object audio video
 script style textarea title noscript iframe xmp noembed noframes head""".split())
 _PARAGRAPHS = frozenset("p pre td blockquote li dd div section article main figcaption h1 h2 h3 h4 h5 h6 body".split())
 # An element of the first kind ends an open one of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LIMITS = frozenset("ul ol dl table body html article section div main".split())
+# What text counts for below an element that is named like something else.
+_FAINT = 0.1
 # Words of class names, ids and roles that mark what is not the article.
 _OUTSIDE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|repl(?:y|ies)|cookies?|consent|
 gdpr|notices?|alert\w*|popup|modal|overlay|sidebar\w*|widget\w*|share|sharing|social|related|recommend\w*|breadcrumbs?|menus?|nav|navbar|
 navigation|footer|masthead|topbar|newsletter|subscri\w*|login|signup|search|toolbar|pagination|pager|complementary|contentinfo|skip)
 (?:[\s_-]|\d|$)""", re.I | re.X)
+# Names that tell what a layout has around the article, such as "has-sidebar".
+_STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no|is)[_-]\S+|\S+[_-](?:open|opened|closed|enabled|disabled))(?!\S)", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "marks")
+    __slots__ = ("tag", "parent", "parts", "dropped", "points", "outside", "faint", "worth")
 
-    def __init__(self, tag: str, parent: "_Element | None", marks: str = "", dropped: bool = False):
-        self.tag, self.parent, self.marks, self.dropped = tag, parent, marks, dropped
+    def __init__(self, tag: str, parent: "_Element | None", outside: bool = False, dropped: bool = False):
+        self.tag, self.parent, self.outside, self.dropped = tag, parent, outside, dropped
         self.parts: list = []
-        self.points = 0.0
+        self.points = self.worth = 0.0
+        self.faint = False
 
 
 def _marks(attributes: str) -> tuple[str, bool]:
@@ -92,7 +98,14 @@ def _tree(html: str) -> _Element:
             if open_ and open_.tag in ended:
                 at = open_.parent
         marks, hidden = _marks(attributes) if attributes.strip() else ("", False)
-        element = _Element(tag, at, marks, hidden or tag in _DROPPED or tag not in ("body", "article", "main") and bool(_OUTSIDE.search(marks)))
+        # Some pages stand in one form as a whole.
+        named = bool(marks) and bool(_OUTSIDE.search(_STATE.sub("", marks)))
+        element = _Element(tag, at, tag == "form" or named and tag not in ("body", "article", "main"), hidden or tag in _DROPPED)
+        if tag in ("article", "main") and not named:
+            # What stands around an article is part of the layout, whatever its name.
+            around = at
+            while around and around.tag != "article":
+                around.outside, around = False, around.parent
         at.parts.append(element)
         if tag in _RAW:
             lower = lower or html.lower()
@@ -131,12 +144,13 @@ def _elements(element: _Element) -> Iterator[_Element]:
 
 def _best(root: _Element) -> _Element | None:
     for element in _elements(root):
+        element.faint = element.outside or element.parent is not None and element.parent.faint
         if element.tag not in _PARAGRAPHS:
             continue
         chars, links, commas = _weigh(element)
         if not chars:
             continue
-        points = (1 + commas + min(chars / 100, 3)) * (1 - links / chars)
+        points = (1 + commas + min(chars / 100, 3)) * (1 - links / chars) * (_FAINT if element.faint else 1)
         around, depth = element.parent or element, 0
         while around and depth < 5:
             around.points += points / (1, 2, 6, 9, 12)[depth]
@@ -151,6 +165,17 @@ def _best(root: _Element) -> _Element | None:
     return found
 
 
+def _drop_outside(top: _Element) -> None:
+    """Drop the elements below ``top`` that are named like something else than
+    the article, except those with most of what counts."""
+    found = list(_elements(top))
+    for element in reversed(found):
+        own = sum(len(p.strip()) for p in element.parts if isinstance(p, str)) * (_FAINT if element.faint else 1)
+        element.worth = 0 if element.tag == "a" else own + sum(p.worth for p in element.parts if not isinstance(p, str) and not p.dropped)
+    for element in found[1:]:
+        element.dropped |= element.outside and element.worth <= top.worth / 2
+
+
 def _reads_like_text(element: _Element, least: float) -> bool:
     inside = [_weigh(e) for e in _elements(element)]
     chars, links = sum(x[0] for x in inside), sum(x[1] for x in inside)
@@ -188,12 +213,22 @@ def main_text(html: str | None) -> str:
     if best is None:
         return ""
     chosen = [best]
+    _drop_outside(best)
     if best.tag != "article" and best.parent:
-        chosen = [p for p in best.parent.parts if not isinstance(p, str) and not p.dropped
-                  and (p is best or _reads_like_text(p, best.points * 0.2))]
+        beside = best.parent.parts
+        for part in beside:
+            if not isinstance(part, str) and part is not best:
+                part.dropped |= part.outside
+                if not part.dropped:
+                    _drop_outside(part)
+        text = lambda p, least: p is best or not isinstance(p, str) and not p.dropped and _reads_like_text(p, least)
+        kept = [i for i, p in enumerate(beside) if text(p, best.points * 0.2)]
+        # Between two parts of the article, short ones belong to it as well.
+        chosen = [p for p in beside[kept[0]:kept[-1] + 1] if isinstance(p, str) or text(p, 0)]
     out: list[list[str]] = [[]]
     for element in chosen:
-        out.append([])
+        if not isinstance(element, str):
+            out.append([])
         _blocks(element, out)
     lines = (" ".join("".join(block).split()) for block in out)
     return "\n".join(line for line in lines if line)
