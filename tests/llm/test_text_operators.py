@@ -149,6 +149,15 @@ def test_benchmark_leaks(spark):
     assert {r.doc_id for r in without_leaks(docs_, bench).collect()} == {3, 4, 5}
 
 
+def test_short_benchmark_items(spark):
+    # The questions are made up for this test.
+    bench = spark.createDataFrame([(1, "Who built the old mill?"), (2, "mill"), (3, " ")], "item_id long, text string")
+    docs_ = spark.createDataFrame([(1, "Quiz: who  built the old mill? A miller."), (2, "a miller, a windmill"), (3, "Who built the odd mill?")], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits, r.item_chars) for r in benchmark_leaks(docs_, bench).collect()}
+    assert got == {(1, 1, 0, 23), (1, 2, 0, 4), (3, 2, 0, 4)}
+    assert {r.doc_id for r in without_leaks(docs_, bench).collect()} == {2, 3}
+
+
 def test_page_text_in_wrappers_with_telling_names():
     story = "<p>A long first paragraph, with commas, of the story itself.</p><p>A second one, also long enough, to count.</p>"
     text = "A long first paragraph, with commas, of the story itself.\nA second one, also long enough, to count."
