@@ -19,6 +19,7 @@ from topiclens.llm.personal_data import personal_data_report
 from topiclens.llm.pieces import encode_documents
 from topiclens.llm.quality import judge_quality
 from topiclens.llm.shards import balanced_shards
+from topiclens.llm.token_counts import token_counts
 from topiclens.llm.web_archives import archive_pages
 
 
@@ -73,6 +74,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
 
 
+def document_token_counts(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Number of tokens of every document in a SentencePiece vocabulary; by default
+    the merge model in the folder that ``TOKENIZER_DIR`` names."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts(_table(spark, base_dir, "documents"), model_file)
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pages, written to WARC archives and read back."""
     return archive_pages(_table(spark, base_dir, "pages"))
