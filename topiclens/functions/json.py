@@ -64,11 +64,41 @@ def envelope_status(value: Column, text: Column, arr: Column, obj_ok: Column) ->
     )
 
 
+# Variants keep integers of up to 38 digits and round what is longer or beyond a
+# double. Such numbers pass through a variant as strings behind this character,
+# which valid JSON only holds as an escape.
+_MARK = "\x01"
+_LONG_NUMBER = r"(?<![\w.+-])-?(?:[1-9]\d{38,}|(?:0|[1-9]\d*)(?:\.\d+)?[eE]\+?\d{3,})(?![\w.+-])"
+
+
+def has_long_numbers(text: Column) -> Column:
+    """True when a JSON text may hold numbers that a variant would round."""
+    return F.coalesce(text.rlike(r"\d{39}|\d[eE]\+?\d{3}") & ~text.rlike(r"[\x01\x02]|\\u0001"), F.lit(False))
+
+
+def mark_long_numbers(text: Column) -> Column:
+    """The JSON text with each number that a variant would round as a marked string.
+
+    Quotation marks part the text into strings and what is between them, once
+    escaped backslashes and quotation marks are out of the way.
+    """
+    hidden = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x02")), F.lit('\\"'), F.lit(_MARK))
+    parts = F.transform(F.split(hidden, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, f"({_LONG_NUMBER})", r'"\\u0001$1"')).otherwise(part))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit(_MARK), F.lit('\\"')), F.lit("\x02"), F.lit("\\\\"))
+
+
+def unmark_long_numbers(rendered: Column) -> Column:
+    """Marked numbers of a rendered text as they were."""
+    return F.regexp_replace(rendered, r'"\\u0001([^"]*)"|\x01', "$1")
+
+
 def render(entry: Column) -> Column:
     """A JSON value as text: strings unquoted, everything else compact JSON.
 
     Variant objects keep their keys sorted and numbers normalised (1.50 is 1.5;
-    integers stay exact at any size that fits 38 digits).
+    integers stay exact at any size that fits 38 digits; for longer ones see
+    :func:`mark_long_numbers`).
     """
     return entry.cast("string")
 
@@ -78,7 +108,8 @@ def json_kind(entry: Column) -> Column:
     j = F.to_json(entry)
     c = F.substring(j, 1, 1)
     return (
-        F.when(c == "{", "object")
+        F.when(j.startswith('"\\u0001'), "number")
+        .when(c == "{", "object")
         .when(c == "[", "array")
         .when(c == '"', "string")
         .when(c.isin("t", "f"), "boolean")

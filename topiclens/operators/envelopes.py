@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.functions.json import envelope_status as _status_expr
-from topiclens.functions.json import json_kind, json_wrappers, render, single_json
+from topiclens.functions.json import (
+    has_long_numbers, json_kind, json_wrappers, mark_long_numbers, render, single_json, unmark_long_numbers)
 from topiclens.functions.pyudf import PATH_COUNT_SCHEMA, json_path_counts
 from topiclens.functions.text import decode_utf8
 from topiclens.operators.ordered import dense_position, previous_row
@@ -25,12 +26,18 @@ from topiclens.operators.ordered import dense_position, previous_row
 ID = ["topic", "partition", "offset"]
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
+def parse_envelopes(records: DataFrame, exact: bool = False) -> DataFrame:
     """Add ``text`` (decoded value), ``status`` and ``doc`` (the variant, NULL
-    unless the text is exactly one JSON value) to each record."""
+    unless the text is exactly one JSON value) to each record.
+
+    With ``exact``, numbers that a variant would round are kept as marked
+    strings, for renderings that give them back; ``marked`` says where that is.
+    """
     extra = [c for c in records.columns if c not in ("value",)]
     d = records.select(*extra, "value", decode_utf8("value").alias("text"))
-    arr, obj_ok = json_wrappers(F.col("text"))
+    d = d.withColumn("marked", has_long_numbers(F.col("text")) if exact else F.lit(False))
+    extra.append("marked")
+    arr, obj_ok = json_wrappers(F.when(F.col("marked"), mark_long_numbers(F.col("text"))).otherwise(F.col("text")) if exact else F.col("text"))
     d = d.select(
         *extra, "value", "text",
         F.inline(F.array(F.struct(arr.alias("_arr"), obj_ok.alias("_ok")))),
@@ -72,10 +79,11 @@ def strict_statuses(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("status", F.when(bad, F.raise_error(msg).cast("string")).otherwise(F.col("status")))
 
 
-def good_envelopes(records: DataFrame) -> DataFrame:
+def good_envelopes(records: DataFrame, exact: bool = False) -> DataFrame:
     """Envelopes with status ``ok``: their ``text``, with ``header`` (variant)
-    and ``body`` (array of variants) split out."""
-    p = parse_envelopes(records).where(F.col("status") == "ok")
+    and ``body`` (array of variants) split out. Ask for ``exact`` numbers to
+    render entries, not to read typed fields."""
+    p = parse_envelopes(records, exact).where(F.col("status") == "ok")
     keep = [c for c in p.columns if c not in ("value", "status", "doc")]
     return p.select(
         *keep,
@@ -84,10 +92,18 @@ def good_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def _exactly(rendered: Column) -> Column:
+    return F.when(F.col("marked"), unmark_long_numbers(rendered)).otherwise(rendered)
+
+
+def body_text() -> Column:
+    """The Body entries of a good envelope, rendered and joined by line feeds."""
+    return _exactly(F.array_join(F.transform("body", render), "\n"))
+
+
 def body_lines(good: DataFrame) -> DataFrame:
     """One row per envelope: its Body entries rendered and joined by line feeds."""
-    lines = F.array_join(F.transform("body", render), "\n")
-    return good.select(*ID, decode_utf8("key").alias("key"), lines.alias("lines"))
+    return good.select(*ID, decode_utf8("key").alias("key"), body_text().alias("lines"))
 
 
 def body_entries(good: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -96,10 +112,18 @@ def body_entries(good: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return good.select(*keep, F.posexplode("body").alias("pos", "entry"))
 
 
-def body_rows(good: DataFrame) -> DataFrame:
-    """One row per Body entry with its position, JSON kind and rendering."""
-    e = body_entries(good)
-    return e.select(*ID, "pos", json_kind(F.col("entry")).alias("kind"), render(F.col("entry")).alias("entry"))
+def body_rows(good: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per Body entry with its position, JSON kind and rendering, and
+    the columns ``keep``."""
+    ids = [*ID, *(keep or [])]
+    e = body_entries(good, keep=[*ids, "marked"])
+    return e.select(*ids, "pos", json_kind(F.col("entry")).alias("kind"), _exactly(render(F.col("entry"))).alias("entry"))
+
+
+def json_values(parsed: DataFrame) -> DataFrame:
+    """Whether each record is one JSON text, and that text in compact form."""
+    found = F.col("doc").isNotNull()
+    return parsed.select(*ID, found.alias("parsed"), F.when(found, _exactly(F.to_json("doc"))).alias("json"))
 
 
 def is_object(v: Column) -> Column:
@@ -148,8 +172,8 @@ def _ntz_from_parts(text: Column, pattern: str, with_millis: bool) -> Column:
     )
 
 
-TX_TIMES = r"^(\d{4})-(\d{2})-(\d{2})(\d{2}):(\d{2}):(\d{2})\z"
-TX_ID = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{3})"
+TX_TIMES = r"^(\d{4})-(\d{2})-(\d{2})(\d{2}):(\d{2}):([0-5]\d)\z"
+TX_ID = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})([0-5]\d)(\d{3})"
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 MILLIS_RANGE = (-62135596800000, 253402300799999)
 
@@ -193,13 +217,14 @@ def envelope_header(good: DataFrame) -> DataFrame:
 
 
 def status_summary(parsed: DataFrame) -> DataFrame:
-    """Records per status and the number of Body entries carried by good ones."""
+    """Records per status and the number of Body entries carried by good ones.
+    Copies of a record count once."""
     n = F.when(
         F.col("status") == "ok",
         F.size(F.try_variant_get("doc", "$.Body", "array<variant>")),
     ).otherwise(0)
-    return parsed.groupBy("status").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(n).cast("bigint").alias("entries")
+    return parsed.select(*ID, "status", n.alias("entries")).distinct().groupBy("status").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("entries").cast("bigint").alias("entries")
     )
 
 

@@ -11,7 +11,7 @@ from topiclens.operators import consumers as C
 from topiclens.session import configure, work_dir
 from topiclens.sources import record_log as R
 from topiclens.sources.tables import list_dirs, path_exists, write_once, write_table
-from topiclens.sources.topics import publish
+from topiclens.sources.topics import assign_offsets, placed_records, topic_ends
 
 
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,22 +109,38 @@ def publish_audit_job(spark: SparkSession, base_dir: str, sources: str = "messag
 
     ``state`` is the job's folder: ``topic`` holds the target's records,
     ``audit`` the delivery and audit lines of each round, ``commits`` the
-    reader's positions. A later call with the same folder adds further rounds.
+    reader's positions; ``planned`` names the source of each round. Every step
+    of a round is written whole and once. So when a call died, the next one with
+    the same folder finishes its rounds; else it adds further rounds.
     """
     configure(spark)
     root = state or work_dir(spark, "publish-audit")
-    done = [int(name.partition("=")[2]) for name in list_dirs(spark, f"{root}/audit") if name.startswith("round=")]
-    for number, source in enumerate(sources.split(","), max(done, default=0) + 1):
-        stored = publish(spark, R.topic_scan(R.read_records(spark, base_dir), source), target, 1, f"{root}/topic")
+
+    def rounds(step: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in list_dirs(spark, f"{root}/{step}") if name.startswith("round=")]
+
+    def planned() -> dict[int, str]:
+        # One row for each round.
+        return dict(map(tuple, spark.read.parquet(f"{root}/planned").select("number", "source").collect())) if rounds("planned") else {}
+
+    open_rounds = {n: source for n, source in planned().items() if n not in rounds("commits")}
+    if not open_rounds:
+        first = max(planned(), default=0) + 1
+        open_rounds = dict(enumerate(sources.split(","), first))
+        write_once(spark.createDataFrame(list(open_rounds.items()), "number int, source string"), f"{root}/planned/round={first}")
+    for number, source in sorted(open_rounds.items()):
+        if number not in rounds("topic"):
+            ends = topic_ends(spark, f"{root}/topic", target)
+            new = assign_offsets(R.topic_scan(R.read_records(spark, base_dir), source), target, 1)
+            write_once(placed_records(new, ends), f"{root}/topic/round={number}")
         positions = None
-        if path_exists(spark, f"{root}/commits"):
-            positions = C.group_positions(spark.read.parquet(f"{root}/commits"), reader, [target])
-        unread = C.incremental_scan(stored, positions)
-        if unread.isEmpty():
-            continue
-        lines = f"{root}/audit/round={number}"
-        write_once(unread.select("offset", "key", "value", C.delivery_line().alias("sent"), C.audit_line().alias("line")), lines)
-        C.commits_after(unread, reader).write.mode("append").parquet(f"{root}/commits")
+        if rounds("commits"):
+            positions = C.group_positions(spark.read.parquet(f"{root}/commits").drop("round"), reader, [target])
+        unread = C.incremental_scan(spark.read.parquet(f"{root}/topic").drop("round"), positions)
+        if number not in rounds("audit") and not unread.isEmpty():
+            write_once(unread.select("offset", "key", "value", C.delivery_line().alias("sent"), C.audit_line().alias("line")),
+                       f"{root}/audit/round={number}")
+        write_once(C.commits_after(unread, reader), f"{root}/commits/round={number}")
     if not list_dirs(spark, f"{root}/audit"):
         return spark.createDataFrame([], "round int, offset long, key binary, value binary, sent string, line string")
     return spark.read.parquet(f"{root}/audit").select("round", "offset", "key", "value", "sent", "line")

@@ -35,6 +35,8 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+KEYED_LINE_SCHEMA = "file_name string, line_no long, key string, value string"
+
 
 def _paired(spark: SparkSession, out: str | None, checkpoint: str | None, name: str) -> tuple[str, str]:
     """The output folder of a job and the checkpoint that belongs to it.
@@ -204,6 +206,25 @@ def entity_state_upsert_job(spark: SparkSession, base_dir: str, topic: str = "en
     return state.read().select(*E.ENTITY_COLUMNS)
 
 
+def dropped_envelopes_job(spark: SparkSession, base_dir: str, sep: str = ":", state: str | None = None) -> DataFrame:
+    """Take dropped files of keyed JSON envelopes to unwrapped messages, in two
+    streaming stages that share a topic.
+
+    ``state`` is the job's folder: ``lines`` is the input topic, one record for
+    each line; ``unwrapped`` the output topic and ``rejects`` the wrongly shaped
+    envelopes. Each stage has its own checkpoint there, so after a stop, in
+    either stage or between them, a later call goes on without losing or
+    repeating a message, and takes up files dropped since.
+    """
+    root = state or work_dir(spark, "dropped-envelopes")
+    keyed_line_ingest_job(spark, base_dir, sep, out=f"{root}/lines")
+    lines = spark.readStream.schema(KEYED_LINE_SCHEMA).parquet(f"{root}/lines")
+    J.start_line_unwrap(lines, f"{root}/unwrapped", f"{root}/rejects", f"{root}/unwrapped.checkpoint").awaitTermination()
+    if not list_dirs(spark, f"{root}/unwrapped"):
+        return spark.createDataFrame([], KEYED_LINE_SCHEMA)
+    return spark.read.parquet(f"{root}/unwrapped").select("file_name", "line_no", "key", "value")
+
+
 def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", LINES_FILE).parquet(base_dir)

@@ -31,7 +31,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to the folder ``path`` unless an earlier attempt did so.
 
     The files are written to a hidden folder beside it, which then takes its
@@ -48,7 +48,7 @@ def write_once(df: DataFrame, path: str) -> None:
     fs, target = _fs(spark, path)
     hidden = lambda kind: f"{parent}/_{kind}-{uuid.uuid4().hex[:12]}-{name.replace('=', '-')}"
     written = hidden("written")
-    df.write.parquet(written)
+    df.write.partitionBy(*partition_by or []).parquet(written)
     if fs.exists(target) and not fs.rename(target, _fs(spark, hidden("unfinished"))[1]):
         raise OSError(f"cannot set aside the unfinished folder {path}")
     if not fs.rename(_fs(spark, written)[1], target):

@@ -93,23 +93,22 @@ def start_changelog_updates(records: DataFrame, out: str, checkpoint: str, once:
     return _run(q, checkpoint, once, interval)
 
 
-def unwrap_writer(out: str, rejects: str, strict: bool = False):
+def unwrap_writer(out: str, rejects: str, strict: bool = False, ids: list[str] = RECORD_ID):
     """``foreachBatch`` function for envelope unwrapping: good envelopes to
     the output topic under their key, wrongly shaped ones to the rejects
-    table with their bytes as they came (or, in strict mode, a failure);
-    malformed ones are dropped."""
+    table (or, in strict mode, a failure), keys and rejected values as they
+    came; malformed ones are dropped. ``ids`` identify a record."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        parsed = E.parse_envelopes(df).persist()
+        parsed = E.parse_envelopes(df, exact=True).persist()
         try:
             bad = parsed.where(~F.col("status").isin("ok", "malformed"))
             if strict and bad.limit(1).count() > 0:
-                first = bad.select("topic", "partition", "offset", "status").first()
+                first = bad.select(*ids, "status").first()
                 raise ValueError(f"rejected envelope {tuple(first)}")
-            write_once(bad.select(*RECORD_ID, "key", "value", "status"), f"{rejects}/batch={batch_id}")
-            good = parsed.where(F.col("status") == "ok").select(
-                *RECORD_ID, "key", F.try_variant_get("doc", "$.Body", "array<variant>").alias("body"))
-            write_once(E.body_lines(good).withColumnRenamed("lines", "value"), f"{out}/batch={batch_id}")
+            write_once(bad.select(*ids, "key", "value", "status"), f"{rejects}/batch={batch_id}")
+            good = parsed.where(F.col("status") == "ok").withColumn("body", F.try_variant_get("doc", "$.Body", "array<variant>"))
+            write_once(good.select(*ids, "key", E.body_text().alias("value")), f"{out}/batch={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -124,6 +123,14 @@ def start_unwrap(records: DataFrame, out: str, rejects: str, checkpoint: str, st
     return _run(q, checkpoint, once, interval)
 
 
+def start_line_unwrap(keyed_lines: DataFrame, out: str, rejects: str, checkpoint: str, once: bool = True, interval: str | None = None):
+    """Start envelope unwrapping over a topic of published lines, as
+    :func:`start_line_ingest` writes them (each line once)."""
+    lines = keyed_lines.select(*L.LINE_ID, "key", "value")
+    q = lines.writeStream.outputMode("append").foreachBatch(unwrap_writer(out, rejects, ids=L.LINE_ID))
+    return _run(q, checkpoint, once, interval)
+
+
 def entity_writer(table: VersionedTable):
     """``foreachBatch`` function merging a micro-batch's winning entries into
     the entity state table; a stored row is replaced only by a later entry,
