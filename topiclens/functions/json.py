@@ -73,7 +73,7 @@ _LONG_NUMBER = r"(?<![\w.+-])-?(?:[1-9]\d{38,}|(?:0|[1-9]\d*)(?:\.\d+)?[eE]\+?\d
 
 def has_long_numbers(text: Column) -> Column:
     """True when a JSON text may hold numbers that a variant would round."""
-    return F.coalesce(text.rlike(r"\d{39}|\d[eE]\+?\d{3}") & ~text.rlike(r"[\x01\x02]|\\u0001"), F.lit(False))
+    return F.coalesce(text.rlike(r"(?:^|[:,\[\s])-?(?:\d{39}|\d[\d.]*[eE]\+?\d{3})") & ~text.rlike(r"[\x01\x02]|\\u0001"), F.lit(False))
 
 
 def mark_long_numbers(text: Column) -> Column:

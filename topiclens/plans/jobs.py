@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topiclens.functions.text import decode_utf8
+from topiclens.functions.text import decode_utf8, encode_utf8
 from topiclens.operators import consumers as C
 from topiclens.operators import envelopes as E
 from topiclens.operators import words as W
@@ -23,7 +23,7 @@ from topiclens.plans.consumers import with_saved_commits
 from topiclens.session import configure, work_dir
 from topiclens.sources.record_log import RECORD_ID, distinct_records, read_records, read_table, text_topic
 from topiclens.sources.tables import VersionedTable, list_dirs, path_exists, write_once
-from topiclens.sources.topics import changelog_records
+from topiclens.sources.topics import changelog_records, count_changelog
 from topiclens.streaming import jobs as J
 from topiclens.streaming.sources import land_arrivals, record_stream
 
@@ -174,6 +174,70 @@ def count_takeover_job(spark: SparkSession, base_dir: str, topic: str = "lines.r
     return changelog_to_table(changelog())
 
 
+def _positions_at_start(spark: SparkSession, base_dir: str, group: str, topic: str, root: str) -> DataFrame:
+    """The group's positions when a job first started; a restart finds the same."""
+    if not path_exists(spark, f"{root}/start/_SUCCESS"):
+        write_once(C.group_positions(read_table(spark, base_dir, "offset_commits"), group, [topic]), f"{root}/start")
+    return spark.read.parquet(f"{root}/start")
+
+
+def count_takeover_stream(spark: SparkSession, base_dir: str, topic: str = "lines.raw", counts_topic: str = "counts.changelog",
+                          group: str = "word-counter", state: str | None = None) -> DataFrame:
+    """Take over the word counts of an earlier deployment with a stream: it
+    starts from the counts in its changelog and reads on from its positions.
+
+    ``state`` is the job's folder. A later call with it goes on where the last
+    one stopped.
+    """
+    configure(spark)
+    root = state or work_dir(spark, "count-takeover-stream")
+    start = _positions_at_start(spark, base_dir, group, topic, root)
+    if not path_exists(spark, f"{root}/counts-at-start/_SUCCESS"):
+        stored = text_topic(read_records(spark, base_dir), counts_topic, ["key", "value", "timestamp"])
+        write_once(changelog_to_table(stored).select("word", "count"), f"{root}/counts-at-start")
+    counts = spark.readStream.schema("word string, count long").parquet(f"{root}/counts-at-start")
+    records = C.incremental_scan(_log_stream(spark, base_dir, topic), start)
+    J.start_word_count(records, f"{root}/published", f"{root}/checkpoint", counts_topic, counts=counts).awaitTermination()
+    return _counts_from(spark, f"{root}/published")
+
+
+def envelope_takeover_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw", group: str = "envelope-unwrapper",
+                          state: str | None = None) -> DataFrame:
+    """Take over envelope unwrapping from an earlier deployment, from the
+    positions that its reader group saved.
+
+    ``state`` is the job's folder: ``unwrapped`` holds the messages, ``rejects``
+    the wrongly shaped envelopes, ``commits`` the group's new positions. A later
+    call with it goes on where the last one stopped.
+    """
+    configure(spark)
+    root = state or work_dir(spark, "envelope-takeover")
+    records = C.incremental_scan(_log_stream(spark, base_dir, topic), _positions_at_start(spark, base_dir, group, topic, root))
+    J.start_unwrap(records, f"{root}/unwrapped", f"{root}/rejects", f"{root}/checkpoint", group=group, commits=f"{root}/commits").awaitTermination()
+    return spark.read.parquet(f"{root}/unwrapped").select(*RECORD_ID, "key", "value")
+
+
+def broker_publish_job(spark: SparkSession, base_dir: str, servers: str | None = None, text: str = "lines.raw", envelopes: str = "envelopes.raw",
+                       counts_topic: str = "counts.changelog", lines_topic: str = "envelopes.lines", state: str | None = None) -> DataFrame:
+    """Stream word counts and unwrapped envelopes out to two topics of a broker.
+
+    Every message is stored below ``state`` first and sent from there, so that a
+    batch sent again after a failure is the same batch. Without ``servers``
+    messages are stored only. Each stream has its own checkpoint. Returns the
+    messages, of each word's counts the last.
+    """
+    root = state or work_dir(spark, "broker-publish")
+    running = [
+        J.start_word_count(_log_stream(spark, base_dir, text), f"{root}/counts", f"{root}/counts.checkpoint", counts_topic, servers=servers),
+        J.start_unwrap(_log_stream(spark, base_dir, envelopes), f"{root}/lines", f"{root}/rejects", f"{root}/lines.checkpoint",
+                       servers=servers, topic=lines_topic)]
+    for query in running:
+        query.awaitTermination()
+    counts = count_changelog(_counts_from(spark, f"{root}/counts")).withColumn("topic", F.lit(counts_topic))
+    lines = spark.read.parquet(f"{root}/lines").select(F.lit(lines_topic).alias("topic"), "key", encode_utf8("value").alias("value"))
+    return lines.unionByName(counts)
+
+
 def fan_out_job(spark: SparkSession, base_dir: str, topic: str = "envelopes.raw", out: str | None = None) -> DataFrame:
     """Word count and envelope unwrapping on the same topic at once, each
     with its own checkpoint below ``out``, so each sees every record."""

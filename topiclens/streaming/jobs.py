@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.operators import envelopes as E
+from topiclens.operators.consumers import commits_after
 from topiclens.operators import words as W
 from topiclens.operators.changelog import changelog_to_table
 from topiclens.sources import line_files as L
 from topiclens.sources.record_log import RECORD_ID
 from topiclens.sources.tables import VersionedTable, write_once
-from topiclens.sources.topics import changelog_records
+from topiclens.sources.topics import changelog_records, write_kafka
+from topiclens.streaming.copies import first_arrivals
 
 
 # Micro-batch interval of jobs that keep running (``once=False``).
@@ -28,15 +30,15 @@ def _run(writer, checkpoint: str, once: bool = True, interval: str | None = None
 
 
 def unique_records(records: DataFrame, columns: list[str], dedupe: bool = True) -> DataFrame:
-    """The stream's records with copies dropped (state keyed by record
-    identity, kept without expiry so no record is ever taken for late).
+    """The stream's records with copies dropped (see
+    :func:`topiclens.streaming.copies.first_arrivals`).
 
     A broker never delivers the same stored record twice to one reader, so
     pass ``dedupe=False`` for such a source to skip that state; replays of
     an exported log, which may hold copies, need it.
     """
     rows = records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
-    return rows.dropDuplicates(RECORD_ID) if dedupe else rows
+    return first_arrivals(rows) if dedupe else rows
 
 
 def running_counts(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -45,29 +47,50 @@ def running_counts(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return W.word_count(W.tokenize(unique_records(records, ["value"], dedupe), keep=[]))
 
 
-def changelog_writer(out: str, topic: str, partitions: int):
+def counts_taken_over(records: DataFrame, counts: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Streaming word counts that go on from earlier ones.
+
+    ``counts`` is a stream of ``word, count``, such as a stored table read as a
+    stream: it is added up with the words of ``records`` in the same state.
+    """
+    words = W.tokenize(unique_records(records, ["value"], dedupe), keep=[])
+    words = words.select(F.col("token").alias("word"), F.lit(1).cast("long").alias("count"))
+    return words.unionByName(counts).groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def changelog_writer(out: str, topic: str, partitions: int, servers: str | None = None):
     """``foreachBatch`` function publishing one micro-batch of count updates
     as changelog records under ``<out>/batch=<id>``.
 
     A batch already committed is not written again, so a retried batch is
     harmless. Offsets rise with the batch id; within a batch they follow each
-    other without gaps in every partition.
+    other without gaps in every partition. With ``servers`` the stored updates
+    are then sent to that broker, at least once.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         first = F.lit(batch_id).cast("bigint") * F.lit(1 << 40)
         rows = changelog_records(df, topic, partitions).withColumn("offset", first + F.col("offset"))
         write_once(rows.withColumn("timestamp", F.current_timestamp()), f"{out}/batch={batch_id}")
+        _send(df.sparkSession, f"{out}/batch={batch_id}", servers, topic)
 
     return write
 
 
+def _send(spark: SparkSession, stored: str, servers: str | None, topic: str) -> None:
+    """Send stored messages to a broker, if there is one."""
+    if servers:
+        write_kafka(spark.read.parquet(stored), servers, topic)
+
+
 def start_word_count(records: DataFrame, out: str, checkpoint: str, topic: str = "counts.out",
-                     partitions: int = 4, once: bool = True, dedupe: bool = True, interval: str | None = None):
+                     partitions: int = 4, once: bool = True, dedupe: bool = True, interval: str | None = None,
+                     counts: DataFrame | None = None, servers: str | None = None):
     """Start the word-count job: running counts published as a changelog
-    topic, one update per changed word per micro-batch."""
-    q = running_counts(records, dedupe).writeStream.outputMode("update").foreachBatch(
-        changelog_writer(out, topic, partitions))
+    topic, one update per changed word per micro-batch. ``counts`` are earlier
+    counts to go on from, see :func:`counts_taken_over`."""
+    running = running_counts(records, dedupe) if counts is None else counts_taken_over(records, counts, dedupe)
+    q = running.writeStream.outputMode("update").foreachBatch(changelog_writer(out, topic, partitions, servers))
     return _run(q, checkpoint, once, interval)
 
 
@@ -93,11 +116,14 @@ def start_changelog_updates(records: DataFrame, out: str, checkpoint: str, once:
     return _run(q, checkpoint, once, interval)
 
 
-def unwrap_writer(out: str, rejects: str, strict: bool = False, ids: list[str] = RECORD_ID):
+def unwrap_writer(out: str, rejects: str, strict: bool = False, ids: list[str] = RECORD_ID,
+                  group: str | None = None, commits: str | None = None, servers: str | None = None, topic: str = "envelopes.lines"):
     """``foreachBatch`` function for envelope unwrapping: good envelopes to
     the output topic under their key, wrongly shaped ones to the rejects
     table (or, in strict mode, a failure), keys and rejected values as they
-    came; malformed ones are dropped. ``ids`` identify a record."""
+    came; malformed ones are dropped. ``ids`` identify a record. The positions
+    reached are committed for ``group`` to the folder ``commits``; with
+    ``servers`` the stored messages are sent to ``topic`` of that broker."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         parsed = E.parse_envelopes(df, exact=True).persist()
@@ -109,6 +135,9 @@ def unwrap_writer(out: str, rejects: str, strict: bool = False, ids: list[str] =
             write_once(bad.select(*ids, "key", "value", "status"), f"{rejects}/batch={batch_id}")
             good = parsed.where(F.col("status") == "ok").withColumn("body", F.try_variant_get("doc", "$.Body", "array<variant>"))
             write_once(good.select(*ids, "key", E.body_text().alias("value")), f"{out}/batch={batch_id}")
+            _send(df.sparkSession, f"{out}/batch={batch_id}", servers, topic)
+            if group:
+                write_once(commits_after(parsed, group), f"{commits}/batch={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -116,10 +145,10 @@ def unwrap_writer(out: str, rejects: str, strict: bool = False, ids: list[str] =
 
 
 def start_unwrap(records: DataFrame, out: str, rejects: str, checkpoint: str, strict: bool = False,
-                 once: bool = True, dedupe: bool = True, interval: str | None = None):
-    """Start the envelope-unwrapping job (see :func:`unwrap_writer`)."""
+                 once: bool = True, dedupe: bool = True, interval: str | None = None, **options: str | None):
+    """Start the envelope-unwrapping job; for ``options`` see :func:`unwrap_writer`."""
     distinct = unique_records(records, ["key", "value"], dedupe)
-    q = distinct.writeStream.outputMode("append").foreachBatch(unwrap_writer(out, rejects, strict))
+    q = distinct.writeStream.outputMode("append").foreachBatch(unwrap_writer(out, rejects, strict, **options))
     return _run(q, checkpoint, once, interval)
 
 
