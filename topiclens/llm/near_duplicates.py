@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from topiclens.llm.components import connected_components
 from topiclens.llm.join_filters import early_join_filters
-from topiclens.llm.word_hashes import shingle_sets
+from topiclens.llm.word_hashes import runs, shingle_sets, utf8_bytes
 from topiclens.session import work_dir
 
 _DOCUMENT, _SHINGLE, _COMMON = 0, 1, 2
@@ -57,6 +57,17 @@ def _least_common(n: Column, percent: int) -> Column:
     return F.least(smallest, p + F.floor(p / 2) + 1) - p + 1
 
 
+# Sets of so many bytes of text are held at a time; a longer text comes alone.
+_TEXT_BYTES = 4 << 20
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches, whose second column holds texts, into parts of bounded size."""
+    for batch in batches:
+        for i, j in runs(utf8_bytes(batch.column(1))[1], _TEXT_BYTES):
+            yield batch.slice(i, j - i)
+
+
 _COLUMNS = ["kind", "shingle", "doc", "n", "common", "high", "low"]
 _ROWS = "kind byte, shingle long, doc long, n int, common int, high long, low long"
 _COUNTS = "doc long, n int, common int, high long, low long"
@@ -189,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     def shingles_of(part: Callable) -> Callable:
         """Rows of :func:`_spread` for the shingles that ``part`` leaves of each set."""
         def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _slices(batches):
                 sizes, sets, digests = [], [], []
                 for s in shingle_sets(batch.column(1), words):
                     sizes.append(len(s))
@@ -212,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     shared = save(_common_counts(nodes.mapInArrow(shingles_of(lambda s: s), _ROWS)).select("doc", "n", "common"), "shared")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             # Of the texts of a repeated id, the largest set counts.
             largest = pa.array(np.fromiter(map(len, sets), np.int64, len(sets)) == batch.column(2).to_numpy())
