@@ -19,8 +19,9 @@ from topiclens.session import work_dir
 
 SEGMENT_BYTES = 64 * 1024
 _LINE = "\r\n"
-# What ends a record and begins the next one; rows are cut at it.
-_BREAK = "\r\n\r\nWARC/1.1\r\n"
+# What begins a record; rows are cut at it. It must not be able to overlap the end
+# of a payload, or Spark's line reader could miss it.
+_BEGIN = "WARC/1.1\r\n"
 
 
 def _field(name: str, value: Column | str) -> Column:
@@ -53,10 +54,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
              .where("copies > 1").select("digest", F.col("first.record").alias("first"), F.col("first.page").alias("first_page")))
     own = own.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("record") != F.col("first"), F.lit(False)))
 
-    # A segment also ends inside any "WARC/1.1" line that the payload itself
-    # has, so that what looks like a record's begin in an archive always is one.
+    # A segment also ends inside any "WARC/1.1" that the payload itself has, so
+    # that what looks like a record's begin in an archive always is one.
     text = F.when(F.col("again"), F.lit("").cast("binary")).otherwise(F.col("payload"))
-    pieces = F.split(F.decode(text, "iso-8859-1"), r"(?<=WARC)(?=/1\.1\r\n)")
+    pieces = F.split(F.decode(text, "iso-8859-1"), r"(?<=WARC)(?=/1\.1)")
     sized = F.flatten(F.transform(pieces, lambda p: F.transform(
         F.sequence(F.lit(0), F.greatest(F.ceil(F.length(p) / segment_bytes) - 1, F.lit(0)).cast("int")),
         lambda i: F.substring(p, i * segment_bytes + 1, F.lit(segment_bytes)))))
@@ -89,9 +90,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segmented, record_type, origin`` (the record that a revisit refers to),
     ``refers_to`` (its page), ``declared`` (the digest in the header) and
     ``chunk`` (payload bytes)."""
-    raw = spark.read.option("lineSep", _BREAK).text(path).select(F.col("value").cast("binary").alias("raw"))
-    text = F.regexp_replace(F.decode("raw", "iso-8859-1"), r"\AWARC/1\.1\r\n", "")
-    own = raw.select(text.alias("text")).withColumn("head", F.substring_index("text", _LINE * 2, 1))
+    # Nothing stands before the first record of an archive.
+    raw = spark.read.option("lineSep", _BEGIN).text(path).where("value <> ''")
+    own = raw.select(F.decode(F.col("value").cast("binary"), "iso-8859-1").alias("text")).withColumn("head", F.substring_index("text", _LINE * 2, 1))
     field = lambda name: F.nullif(F.regexp_extract("head", rf"(?m)^{name}: ([^\r]*)", 1), F.lit(""))
     record = lambda name: F.regexp_extract(field(name), r"urn:uuid:([0-9a-f-]+)", 1)
     own = own.select(
