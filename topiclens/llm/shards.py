@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from topiclens.session import work_dir
 
+# Places of the ring, whatever the number of shards: if it changed with them, nearly
+# every document would move.
+PLACES = 4096
 SALTS = 8  # cells per ring position, so that a very common text fills several
 
 
@@ -75,7 +78,9 @@ def balanced_shards(docs: DataFrame, shards: int = 16, points: int = 64, slack:
     a cell.
     """
     spark = docs.sparkSession
-    places = 4 * shards * points
+    if shards * points > PLACES:
+        raise ValueError(f"{shards} shards with {points} points each do not fit a ring of {PLACES} places")
+    places = PLACES
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
