@@ -17,7 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+_TOKEN = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+# Attributes up to the end of a tag. A ">" inside quotation marks belongs to the tag,
+# unless the mark is never closed or the tag would be longer than this.
+_ATTRIBUTES = re.compile(r"""(?:[^'">]++|"[^"]*+"|'[^']*+')*+>""")
+_LONGEST_TAG = 4096
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
 
 # Elements that never hold an end tag.
@@ -66,7 +70,9 @@ def _marks(attributes: str) -> tuple[str, bool]:
 
 
 def _tree(html: str) -> _Element:
-    """Elements and texts of a page; copes with missing and stray end tags."""
+    """Elements and texts of a page; copes with missing and stray end tags and
+    with quotation marks that never close. An unfinished tag or comment at the
+    end of the page is no text. The time grows with the length of the page."""
     root = at = _Element("html", None)
     end, size = 0, len(html)
     lower = None
@@ -77,10 +83,16 @@ def _tree(html: str) -> _Element:
             at.parts.append(unescape(text) if "&" in text else text)
         if not token:
             break
-        end = token.end()
-        closing, tag, attributes = token.groups()
+        comment, closing, tag = token.groups()
+        end = html.find("-->" if comment else ">", token.end()) + 1
+        if not end:
+            break
         if tag is None:
+            end += 2 if comment else 0
             continue
+        whole = _ATTRIBUTES.match(html, token.end(), token.end() + _LONGEST_TAG)
+        end = whole.end() if whole else end
+        attributes = html[token.end():end - 1]
         tag = tag.lower()
         if closing:
             open_ = at
