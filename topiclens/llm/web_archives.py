@@ -57,7 +57,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     # A segment also ends inside any "WARC/1.1" that the payload itself has, so
     # that what looks like a record's begin in an archive always is one.
     text = F.when(F.col("again"), F.lit("").cast("binary")).otherwise(F.col("payload"))
-    pieces = F.split(F.decode(text, "iso-8859-1"), r"(?<=WARC)(?=/1\.1)")
+    decoded = F.decode(text, "iso-8859-1")
+    pieces = F.when(F.contains(text, F.lit(b"WARC/1.1")), F.split(decoded, r"(?<=WARC)(?=/1\.1)")).otherwise(F.array(decoded))
     sized = F.flatten(F.transform(pieces, lambda p: F.transform(
         F.sequence(F.lit(0), F.greatest(F.ceil(F.length(p) / segment_bytes) - 1, F.lit(0)).cast("int")),
         lambda i: F.substring(p, i * segment_bytes + 1, F.lit(segment_bytes)))))
