@@ -63,6 +63,25 @@ def notices(docs: DataFrame, common: DataFrame, contexts: int, text_col: str = "
             .where((F.col("own") >= contexts) & (F.col("own") >= OWN_NEIGHBOURS * F.col("times"))).select("line").distinct())
 
 
+def shared_lines(docs: DataFrame, least_sites: int = 10, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
+    """Lines that documents of at least ``least_sites`` sites hold, to review what
+    the removal of boilerplate may take out.
+
+    Returns ``line`` (without blanks, tabs and carriage returns at its ends), the
+    numbers of different ``sites`` and ``documents`` that hold it, and its
+    ``occurrences``. Lines compare exactly; empty ones are left out. A NULL site
+    is no site, but its documents count; a NULL text has no lines; rows that
+    repeat an id and a site count as one document.
+    """
+    lines = docs.select(F.col(id_col).alias("doc"), F.col(site_col).alias("site"), F.explode(F.split(text_col, "\n")).alias("line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line <> ''")
+    # Step by step, so that no task counts all documents of a very common line.
+    by_document = lines.groupBy("line", "site", "doc").agg(F.count("*").alias("n"))
+    by_site = by_document.groupBy("line", "site").agg(F.count("*").alias("documents"), F.sum("n").alias("occurrences"))
+    found = by_site.groupBy("line").agg(F.count("site").alias("sites"), F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    return found.where(F.col("sites") >= least_sites)
+
+
 def remove_boilerplate(docs: DataFrame, sites: int = 8, most: float = 0.5, id_col: str = "doc_id",
                        site_col: str = "source", text_col: str = "text", removed_col: str | None = None) -> DataFrame:
     """Take the lines found on at least ``sites`` sites out of every document.

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclens.llm.boilerplate import remove_boilerplate
+from topiclens.llm.boilerplate import remove_boilerplate, shared_lines
 from topiclens.llm.decontamination import benchmark_leaks
 from topiclens.llm.fingerprints import edit_report
 from topiclens.llm.near_duplicates import near_duplicate_groups
@@ -52,6 +52,11 @@ def lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     return remove_boilerplate(_table(spark, base_dir, "documents"), removed_col="lines_removed")
 
 
+def document_line_report(spark: SparkSession, base_dir: str, least_sites: int = 10) -> DataFrame:
+    """Lines that many sites share, with the number of sites."""
+    return shared_lines(_table(spark, base_dir, "documents"), least_sites)
+
+
 def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain benchmark items, and which."""
     return benchmark_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
