@@ -33,6 +33,12 @@ def test_envelope_lines_shuffle_once_and_parse_once(spark, base_dir):
     assert p.count("parseJson") == 1
 
 
+def test_status_reports_shuffle_no_payloads(spark, base_dir):
+    for report in (envelopes.envelope_status, envelopes.envelope_status_summary, envelopes.envelope_batch_size_check):
+        shuffles = [line for line in _plan(report(spark, base_dir)).splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any(name in line for line in shuffles for name in ("value#", "text#", "doc#"))
+
+
 def test_scan_reads_only_needed_columns(spark, base_dir):
     p = _plan(records.partition_offset_stats(spark, base_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", p).group(1)

@@ -187,8 +187,7 @@ def topic_catalog_check(log_parts: DataFrame, commit_parts: DataFrame, catalog:
     """(source, topic, partition) groups that the catalog does not know.
 
     ``log_parts`` / ``commit_parts``: ``topic, partition, rows``. The catalog
-    has one row per topic, so it is small by construction; it is broadcast
-    after its size is checked.
+    has one row per topic; Spark broadcasts it or not, by its size.
     """
     cat = catalog.select("topic", F.col("partitions").alias("_n"))
     parts = log_parts.withColumn("source", F.lit("log")).unionByName(
