@@ -13,7 +13,7 @@ the filter condition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.json import envelope_status as _status_expr
@@ -286,6 +286,27 @@ def status_history(candidates: DataFrame) -> DataFrame:
         (F.coalesce("next__place", "_total") - F.col("_place")).alias("updates"))
 
 
+def statuses_per_day(periods: DataFrame, first: str, last: str) -> DataFrame:
+    """How many entities stood in each status at the end of each UTC day from
+    ``first`` to ``last``, from the periods of :func:`status_history`.
+
+    Each period adds one to its status on the day it begins and takes one off on
+    the day it ends. Only the sums per status and day are put in order and
+    filled up over days without changes.
+    """
+    low, high = F.unix_date(F.lit(first).cast("date")), F.unix_date(F.lit(last).cast("date"))
+    day = lambda c: F.greatest(F.floor(F.col(c) / 86_400_000), low)
+    changes = periods.select("status", F.explode(F.array(
+        F.struct(day("valid_from").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.when(F.col("valid_to").isNotNull(), day("valid_to")).alias("day"), F.lit(-1).alias("change")))).alias("c"))
+    sums = changes.where(F.col("c.day") <= high).groupBy("status", "c.day").agg(F.sum("c.change").alias("change"))
+    in_order = Window.partitionBy("status").orderBy("day")
+    levels = sums.select("status", "day", F.sum("change").over(in_order).alias("entities"),
+                         (F.coalesce(F.lead("day").over(in_order), high + 1) - 1).alias("until"))
+    days = levels.where("entities > 0").select(F.explode(F.sequence("day", "until")).alias("day"), "status", "entities")
+    return days.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "status", "entities")
+
+
 def entry_dedupe(good: DataFrame) -> DataFrame:
     """One row per integer entry_id with where it first appeared and how often."""
     ent = object_entries(good, keep=ID + ["timestamp"])

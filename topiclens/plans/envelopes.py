@@ -136,3 +136,9 @@ def entity_status_history(spark: SparkSession, base_dir: str, topic: str = ENVEL
     # The candidates are read several times; envelopes are parsed once.
     cands = write_table(spark, E.entity_candidates(_good(spark, base_dir, topic)), None, "entity-entries")
     return write_table(spark, E.status_history(cands), out, "entity-history")
+
+
+def entity_status_daily(spark: SparkSession, base_dir: str, first: str = "2026-03-02", last: str = "2026-03-08",
+                        topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Entities in each status at the end of each day (UTC), to follow a rollout."""
+    return E.statuses_per_day(entity_status_history(spark, base_dir, topic), first, last)

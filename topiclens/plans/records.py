@@ -10,6 +10,7 @@ from topiclens.operators import consumers as C
 from topiclens.operators import log_health as H
 from topiclens.operators import sketches as S
 from topiclens.operators import words as W
+from topiclens.operators.sessions import device_sessions as device_sessions_of
 from topiclens.session import configure
 from topiclens.sources import record_log as R
 from topiclens.sources.tables import write_table
@@ -183,6 +184,12 @@ def approx_size_quantiles(spark: SparkSession, base_dir: str, qs=(0.5, 0.9, 0.99
     return S.approx_size_quantiles(_sizes(spark, base_dir, []), qs)
 
 
+def device_sessions(spark: SparkSession, base_dir: str, topics: str = "lines.raw,envelopes.raw", limit_minutes: float = 30) -> DataFrame:
+    """Each device's sessions of activity, and how long it was silent after each."""
+    log = _log(spark, base_dir).where(F.col("topic").isin(R.split_topic_list(topics)))
+    return device_sessions_of(R.distinct_records(log.select(*R.RECORD_ID, "key", "timestamp")), int(limit_minutes * 60_000_000))
+
+
 def sample_records(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of each topic's records at ``fraction``."""
     return S.sample_records(_log(spark, base_dir), fraction, seed)
