@@ -13,7 +13,7 @@ import pytest
 from topiclens.llm.boilerplate import remove_boilerplate
 from topiclens.llm.components import connected_components
 from topiclens.llm.decontamination import benchmark_leaks, nearest, without_leaks
-from topiclens.llm.fingerprints import edit_report
+from topiclens.llm.fingerprints import edit_report, stored_lexicon
 from topiclens.llm.near_duplicates import near_duplicate_groups, one_per_group
 from topiclens.llm.page_text import main_text
 from topiclens.llm.personal_data import personal_data_report
@@ -78,16 +78,22 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 120)}
 
 
-def test_fingerprints_and_edited_copies(docs):
-    texts = texts_of(docs)
-    got = {r.doc_id: r for r in edit_report(docs).collect()}
-    ids = sorted(texts, reverse=True)
-    for i, after in zip(ids, ids[1:] + ids[:1]):
-        cut = len(texts[i]) // 3
-        edited = texts[i][:len(texts[i]) - cut] + texts[after][:cut]
-        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and got[i].n_chars == len(texts[i])
+def test_fingerprints_and_edited_versions(spark):
+    words = [f"word{i}" for i in range(40)]
+    texts = [" ".join(words[i % 7:30 + i % 9]) + f" own{i}" for i in range(60)] + [" ".join(words[:31]) + " own0", "", None, "!!"]
+    rows = [(i, i, t, (t or "")[:-9] + " changed", i + 1) for i, t in enumerate(texts)]
+    rows = spark.createDataFrame(rows + rows[:1], "doc_id long, key long, text string, edited string, next_key long")
+    terms = stored_lexicon(rows, "text")
+    out = edit_report(rows, terms).collect()
+    got = {r.doc_id: r for r in out}
+    assert len(out) == len(got) == len(texts)
+    for i, text in enumerate(texts):
+        edited = (text or "")[:-9] + " changed"
+        assert got[i].n_chars == len(text or "") and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-    assert got[0].fingerprint == got[1].fingerprint != got[5].fingerprint
+        same = [j for j, other in enumerate(texts) if (other or "") == (text or "")]
+        assert {got[j].fingerprint for j in same} == {got[i].fingerprint}
+    assert got[61].near_next == 1 and got[63].near_next == 0 and got[61].fingerprint != got[63].fingerprint
 
 
 def test_personal_data(spark):

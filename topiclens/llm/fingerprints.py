@@ -10,16 +10,12 @@ documents are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.session import work_dir
 
 SUBSETS = 24
-# Blocks of neighbouring ids; their number is fixed, so what is sent to every
-# task about them stays small.
-MAX_BLOCKS = 1 << 16
-BLOCK_ROWS = 1024
 
 
 def _terms(text: Column) -> Column:
@@ -100,68 +96,39 @@ def fingerprints(texts: DataFrame, terms: DataFrame, key: str = "key", text_col:
     return hashes.select(key, F.when(F.exists("hashes", lambda h: h.isNotNull()), joined).otherwise(F.col("plain")).alias("fingerprint"))
 
 
-def with_next(docs: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
-    """Add ``next_<c>`` for each ``carry`` column: its value in the next row by
-    descending id; after the last row comes the first.
+def stored_lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The :func:`lexicon` of ``docs``, written to the shared folder of the session and read back."""
+    path = work_dir(docs.sparkSession, "lexicon")
+    lexicon(docs, text_col).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    Rows are cut into blocks of neighbouring ids, and the first row of each
-    block is also sent to the block before it, so no task sees all rows. Rows
-    with a NULL id come last.
-    """
-    low, high, rows = docs.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
-    low, high = low or 0, high or 0
-    blocks = max(1, min(MAX_BLOCKS, rows // BLOCK_ROWS))
-    width = (high - low) // blocks + 1
-    block = F.coalesce(F.floor((F.col(id_col) - F.lit(low)) / width), F.lit(0)).cast("int")
-    heads = docs.select(F.col(id_col).alias("head"), block.alias("own")).groupBy("own").agg(F.max("head").alias("head"))
-    order = Window.partitionBy(F.lit(0)).orderBy("own")
-    # At most MAX_BLOCKS rows.
-    heads = heads.select("head", F.coalesce(F.lead("own").over(order), F.first("own").over(order)).alias("before"))
-    both = docs.withColumn("block", block).join(F.broadcast(heads), F.col(id_col) == F.col("head"), "left")
-    both = both.withColumn("place", F.explode(F.array_compact(F.array(
-        F.struct(F.col("block"), F.lit(0).alias("guest")),
-        F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("block"), F.lit(1).alias("guest")))))))
-    within = Window.partitionBy("place.block").orderBy(F.col("place.guest"), F.col(id_col).desc_nulls_last())
-    out = both.select("*", *[F.lead(c).over(within).alias(f"next_{c}") for c in carry])
-    return out.where("place.guest = 0").drop("block", "head", "before", "place")
-
-
-def edit_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every document and an edited copy of it, to see how well
+
+def edit_report(versions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Fingerprint every document and an edited version of it, to see how well
     fingerprints hold.
 
-    In the edited copy the last third of the characters gives way to as many
-    from the start of the next document (descending id). Returns the id,
-    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and
-    the likeness of the document's fingerprint to that of its edited copy
-    (``near_edited``) and of the next document (``near_next``).
+    ``versions`` has one row per document: ``doc_id``, a ``key`` that is its own,
+    its ``text``, the ``edited`` text and ``next_key``, the key of another document
+    to compare with. ``terms`` is a :func:`lexicon`. Returns ``doc_id``,
+    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and the
+    likeness of the document's fingerprint to that of its edited version
+    (``near_edited``) and of the other document (``near_next``, 0 without one).
 
-    A NULL text counts as empty. Rows that repeat an id with the same text come
-    back once. The only document of a table is its own next one.
+    NULL texts count as empty. Rows that repeat a key come back once.
     """
-    spark = docs.sparkSession
-    own = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = lexicon(own)
-    path = work_dir(spark, "lexicon")
-    words.write.parquet(path)
-    words = spark.read.parquet(path)
-    own = own.withColumn("key", F.xxhash64("id", "text"))
-    third = F.floor(F.char_length("text") / 3).cast("int")
-    rows = with_next(own, "id", ["text", "key"]).select(
-        "id", "key", "next_key", "text", F.char_length("text").cast("long").alias("n_chars"),
-        F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
-                 F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third)).alias("edited"))
-    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
-    rows = rows.withColumn("facts", F.struct("id", "next_key", "n_chars", "edited_sha256"))
+    spark = versions.sparkSession
+    rows = versions.select("doc_id", "key", "next_key", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "edited")])
+    rows = rows.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited", 256))
+    rows = rows.withColumn("facts", F.struct("doc_id", "next_key", "n_chars", "edited_sha256"))
     both = rows.select("facts", "key", F.explode(F.array(
         F.struct(F.lit(0).alias("copy"), "text"), F.struct(F.lit(1).alias("copy"), F.col("edited").alias("text")))).alias("of"))
     both = both.select(F.struct("key", "of.copy", F.col("facts")).alias("key"), "of.text")
     path = work_dir(spark, "fingerprints")
-    fingerprints(both, words).select("key.key", "key.copy", "key.facts.*", "fingerprint").write.parquet(path)
+    fingerprints(both, terms).select("key.key", "key.copy", "key.facts.*", "fingerprint").write.parquet(path)
     saved = spark.read.parquet(path)
     edited = saved.where("copy = 1").select("key", F.col("fingerprint").alias("edited_fingerprint"))
     following = saved.where("copy = 0").select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
     return (saved.where("copy = 0").join(edited, "key").join(following, "next_key", "left")
-            .select(F.col("id").alias(id_col), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next")))

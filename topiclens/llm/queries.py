@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.llm.boilerplate import remove_boilerplate, shared_lines
 from topiclens.llm.decontamination import benchmark_leaks
-from topiclens.llm.fingerprints import edit_report
 from topiclens.llm.near_duplicates import near_duplicate_groups
 from topiclens.llm.page_text import extract_pages
 from topiclens.llm.personal_data import personal_data_report
@@ -32,11 +31,6 @@ def shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, base_dir, "documents"), words=4, percent=85)
 
 
-def fingerprint_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprint of every document, and how it stands an edit of a third of the text."""
-    return edit_report(_table(spark, base_dir, "documents"))
-
-
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document, with positions."""
     return personal_data_report(_table(spark, base_dir, "documents"))
