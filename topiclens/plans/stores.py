@@ -11,22 +11,16 @@ from topiclens.operators.retention import retained_records
 from topiclens.operators.text_index import in_buckets, index_rows, read_index
 from topiclens.session import configure, work_dir
 from topiclens.sources.record_log import RECORD_ID, RECORD_SCHEMA, distinct_records, read_records, read_table
-from topiclens.sources.tables import list_dirs, path_exists, write_once
+from topiclens.sources.tables import complete_runs, path_exists, write_once
 from topiclens.sources.topics import append_records, assign_offsets
 
 PARTITION = ["topic", "partition"]
 RECORD_COLUMNS = RECORD_SCHEMA.names
 
 
-def _runs(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the runs that wrote their part of ``folder`` whole."""
-    found = [name.partition("=")[2] for name in list_dirs(spark, folder) if name.startswith("run=")]
-    return sorted(int(n) for n in found if path_exists(spark, f"{folder}/run={n}/_SUCCESS"))
-
-
 def stored_topics(spark: SparkSession, store: str) -> DataFrame:
     """The records in a store that :func:`topic_retention_job` keeps."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{store}/records/run={_runs(spark, f'{store}/records')[-1]}")
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{store}/records/run={complete_runs(spark, f'{store}/records')[-1]}")
 
 
 def _next_offsets(records: DataFrame) -> DataFrame:
@@ -47,7 +41,7 @@ def topic_retention_job(spark: SparkSession, base_dir: str, now: str = "2026-03-
     """
     configure(spark)
     store = store or work_dir(spark, "topics")
-    done = _runs(spark, f"{store}/records")
+    done = complete_runs(spark, f"{store}/records")
     records = stored_topics(spark, store) if done else read_records(spark, base_dir).select(*RECORD_COLUMNS)
     _next_offsets(records).write.mode("append").parquet(f"{store}/ends")
     kept = retained_records(records, read_table(spark, base_dir, "topic_catalog"), now, int(default_days * 86_400_000))
@@ -62,7 +56,7 @@ def append_to_store(spark: SparkSession, records: DataFrame, topic: str, partiti
     ends = ends.where(F.col("topic") == topic).groupBy("partition").agg(F.max("next").alias("_end"))
     # One row per partition, fixed before the topic grows.
     ends = spark.createDataFrame(ends.collect(), "partition int, _end long")
-    append_records(assign_offsets(records, topic, partitions), ends, f"{store}/records/run={_runs(spark, f'{store}/records')[-1]}")
+    append_records(assign_offsets(records, topic, partitions), ends, f"{store}/records/run={complete_runs(spark, f'{store}/records')[-1]}")
 
 
 def _checksums() -> list:
@@ -122,12 +116,12 @@ def text_index_job(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
     configure(spark)
     root = out or work_dir(spark, "text-index")
     log = read_records(spark, base_dir).where(F.col("topic") == topic)
-    taken = _runs(spark, f"{root}/records")
+    taken = complete_runs(spark, f"{root}/records")
     new = distinct_records(log.select(*RECORD_ID))
     if taken:
         new = new.join(spark.read.parquet(*[f"{root}/records/run={n}" for n in taken]), RECORD_ID, "left_anti")
     write_once(new, f"{root}/records/run={max(taken, default=0) + 1}")
-    for run in sorted(set(_runs(spark, f"{root}/records")) - set(_runs(spark, f"{root}/index"))):
+    for run in sorted(set(complete_runs(spark, f"{root}/records")) - set(complete_runs(spark, f"{root}/index"))):
         of_run = spark.read.parquet(f"{root}/records/run={run}")
         records = distinct_records(log.select(*RECORD_ID, "value").join(of_run, RECORD_ID, "left_semi"))
         write_once(in_buckets(index_rows(records)), f"{root}/index/run={run}", partition_by=["bucket"])

@@ -31,6 +31,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def complete_runs(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the ``run=N`` folders of ``folder`` that were written whole."""
+    found = [name.partition("=")[2] for name in list_dirs(spark, folder) if name.startswith("run=")]
+    return sorted(int(n) for n in found if path_exists(spark, f"{folder}/run={n}/_SUCCESS"))
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to the folder ``path`` unless an earlier attempt did so.
 
