@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.operators import consumers as C
+from topiclens.operators.read_delay import delay_summary, read_delays
 from topiclens.session import configure, work_dir
 from topiclens.sources import record_log as R
 from topiclens.sources.tables import list_dirs, path_exists, write_once, write_table
@@ -45,6 +46,13 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.consumer_lag(pos, _distinct(spark, base_dir, columns=R.RECORD_ID))
 
 
+def group_read_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long records waited until each reader group had read them, per topic."""
+    records = _distinct(spark, base_dir, columns=[*R.RECORD_ID, "timestamp"])
+    # The delays are read several times.
+    return delay_summary(write_table(spark, read_delays(_commits(spark, base_dir), records), None, "read-delays"))
+
+
 def position_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commits that moved a group's position backwards."""
     return C.position_rewinds(_commits(spark, base_dir))

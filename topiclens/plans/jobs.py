@@ -100,12 +100,16 @@ def changelog_stream_updates(spark: SparkSession, base_dir: str, topic: str = "l
     landing = work_dir(spark, "landing")
     out = work_dir(spark, "updates")
     ckpt = work_dir(spark, "updates-ckpt")
-    recs = _text_records(spark, base_dir, topic)
-    day = F.to_date("timestamp")
-    days = [r[0] for r in recs.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        land_arrivals(recs, landing, day, [d])
-        J.start_changelog_updates(record_stream(spark, landing), out, ckpt).awaitTermination()
+    # One scan of the log parts it by day, so that each arrival reads its own day only.
+    by_day = work_dir(spark, "records-by-day")
+    recs = _text_records(spark, base_dir, topic).withColumn("day", F.coalesce(F.to_date("timestamp").cast("string"), F.lit("none")))
+    recs.write.partitionBy("day").parquet(by_day)
+    for folder in sorted(list_dirs(spark, by_day)):
+        if folder.startswith("day="):
+            spark.read.parquet(f"{by_day}/{folder}").write.mode("append").parquet(landing)
+            J.start_changelog_updates(record_stream(spark, landing), out, ckpt).awaitTermination()
+    if not list_dirs(spark, out):
+        return spark.createDataFrame([], "batch long, word string, count long")
     return spark.read.parquet(out).select(F.col("batch").cast("bigint"), "word", "count")
 
 
