@@ -61,6 +61,8 @@ def test_each_file_is_published_once(spark, tmp_path):
     _files(spark, base, {"first": ["text", *doc], "none": ["{", "x"]})
     run = lambda: sorted(map(tuple, lines.multiline_envelopes_job(spark, base, out).collect()))
     value = 'one\n{"a":12345678901234567890123456789012345678901234567890,"b":1.5}'
+    # Stands for a run that took up a file and died before it published.
+    spark.createDataFrame([("first",)], "file_name string").write.parquet(f"{out}/files/run=1")
     assert run() == run() == [("first", 2, 4, value)]
     _files(spark, base, {"first": doc, "second": doc, "gap": doc})
     assert run() == [("first", 2, 4, value), ("gap", 1, 3, value), ("second", 1, 3, value)]

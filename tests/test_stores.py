@@ -11,6 +11,7 @@ from topiclens.operators.sessions import device_sessions
 from topiclens.operators.text_index import records_with_phrase
 from topiclens.plans import consumers, envelopes, records, stores, words
 from topiclens.sources.record_log import RECORD_SCHEMA
+from topiclens.sources.tables import complete_runs
 
 NOW = "2026-03-12 00:00:00"
 
@@ -132,6 +133,24 @@ def test_index_grows_and_finds_phrases(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
 
 
+def test_a_died_index_run_is_finished(spark, tmp_path):
+    base, out = str(tmp_path / "tables"), str(tmp_path / "index")
+    _log_of(spark, base, [("lines.raw", 0, 1, None, "one two", 1), ("lines.raw", 0, 2, None, "two", 1)])
+    # Stands for a run that took up a record and died before it was indexed.
+    spark.createDataFrame([("lines.raw", 0, 2)], "topic string, partition int, offset long").write.parquet(f"{out}/records/run=1")
+    for _ in range(2):
+        got = sorted((r.word, r.offset) for r in stores.text_index_job(spark, base, out=out).collect())
+        assert got == [("one", 1), ("two", 1), ("two", 2)]
+    assert complete_runs(spark, f"{out}/records") == complete_runs(spark, f"{out}/index") == [1, 2]
+
+
+def test_stores_of_empty_topics(spark, tmp_path):
+    base = str(tmp_path / "tables")
+    _log_of(spark, base, [], [("t", 1, "delete", None)])
+    assert stores.text_index_job(spark, base).count() == stores.topic_retention_job(spark, base).count() == 0
+    assert records.device_sessions(spark, base).count() == 0
+
+
 def test_sessions(spark, base_dir, log_pd):
     limit = pd.Timedelta(minutes=30)
     rows = log_pd[log_pd.topic.isin(["lines.raw", "envelopes.raw"]) & log_pd.key.notna()]

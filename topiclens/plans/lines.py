@@ -51,7 +51,8 @@ def multiline_envelopes_job(spark: SparkSession, base_dir: str, out: str | None
     new = lines.select("file_name").distinct()
     if taken:
         new = new.join(spark.read.parquet(*[f"{root}/files/run={n}" for n in taken]), "file_name", "left_anti")
-    write_once(new, f"{root}/files/run={max(taken, default=0) + 1}")
+    if not taken or not new.isEmpty():
+        write_once(new, f"{root}/files/run={max(taken, default=0) + 1}")
     for run in sorted(set(complete_runs(spark, f"{root}/files")) - set(complete_runs(spark, f"{root}/messages"))):
         found = multiline_envelopes(lines.join(spark.read.parquet(f"{root}/files/run={run}"), "file_name", "left_semi"))
         write_once(found.selectExpr("file_name", "first_line", "last_line", "cast(null as string) as key", "value"), f"{root}/messages/run={run}")

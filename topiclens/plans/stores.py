@@ -120,7 +120,8 @@ def text_index_job(spark: SparkSession, base_dir: str, topic: str = "lines.raw",
     new = distinct_records(log.select(*RECORD_ID))
     if taken:
         new = new.join(spark.read.parquet(*[f"{root}/records/run={n}" for n in taken]), RECORD_ID, "left_anti")
-    write_once(new, f"{root}/records/run={max(taken, default=0) + 1}")
+    if not taken or not new.isEmpty():
+        write_once(new, f"{root}/records/run={max(taken, default=0) + 1}")
     for run in sorted(set(complete_runs(spark, f"{root}/records")) - set(complete_runs(spark, f"{root}/index"))):
         of_run = spark.read.parquet(f"{root}/records/run={run}")
         records = distinct_records(log.select(*RECORD_ID, "value").join(of_run, RECORD_ID, "left_semi"))
