@@ -247,5 +247,6 @@ def test_archives_keep_repeated_rows_and_rows_without_id(spark):
 
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
-    for result in (near_duplicate_groups(none), edit_report(none), personal_data_report(none), balanced_shards(none), remove_boilerplate(none)):
+    versions = none.selectExpr("doc_id", "doc_id as key", "text", "text as edited", "doc_id as next_key")
+    for result in (near_duplicate_groups(none), edit_report(versions, stored_lexicon(none)), personal_data_report(none), balanced_shards(none), remove_boilerplate(none)):
         assert result.count() == 0
