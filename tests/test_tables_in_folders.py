@@ -10,6 +10,7 @@ from topiclens.plans import jobs
 JOBS = [
     "broker_publish_job",
     "entity_state_upsert_job",
+    "dropped_envelopes_job",
 ]
 
 
