@@ -11,6 +11,7 @@ JOBS = [
     "broker_publish_job",
     "entity_state_upsert_job",
     "dropped_envelopes_job",
+    "envelope_lines_topic_scan",
 ]
 
 
