@@ -12,6 +12,7 @@ JOBS = [
     "entity_state_upsert_job",
     "dropped_envelopes_job",
     "envelope_lines_topic_scan",
+    "envelope_unwrap_job",
 ]
 
 
