@@ -13,6 +13,7 @@ JOBS = [
     "dropped_envelopes_job",
     "envelope_lines_topic_scan",
     "envelope_unwrap_job",
+    "envelope_takeover_job",
 ]
 
 
