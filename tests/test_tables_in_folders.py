@@ -14,6 +14,7 @@ JOBS = [
     "envelope_lines_topic_scan",
     "envelope_unwrap_job",
     "envelope_takeover_job",
+    "fan_out_job",
 ]
 
 
