@@ -15,6 +15,7 @@ JOBS = [
     "envelope_unwrap_job",
     "envelope_takeover_job",
     "fan_out_job",
+    "keyed_line_ingest_job",
 ]
 
 
