@@ -16,6 +16,7 @@ JOBS = [
     "envelope_takeover_job",
     "fan_out_job",
     "keyed_line_ingest_job",
+    "line_ingest_job",
 ]
 
 
