@@ -17,6 +17,7 @@ JOBS = [
     "fan_out_job",
     "keyed_line_ingest_job",
     "line_ingest_job",
+    "running_count",
 ]
 
 
