@@ -18,6 +18,8 @@ JOBS = [
     "keyed_line_ingest_job",
     "line_ingest_job",
     "running_count",
+    "count_takeover_stream",
+    "word_count_job",
 ]
 
 
