@@ -123,6 +123,13 @@ def commits_after(read: DataFrame, group: str) -> DataFrame:
                        F.lit(None).cast("string").alias("member_id"), F.lit("").alias("metadata"))
 
 
+def round_ends(rounds: DataFrame) -> DataFrame:
+    """What to commit after each round: one row per round, in order, with the next
+    offset of every partition that the round read."""
+    ends = rounds.groupBy("round", *PARTITION).agg((F.max("offset") + 1).alias("committed_offset"))
+    return ends.groupBy("round").agg(F.collect_list(F.struct(*PARTITION, "committed_offset")).alias("ends")).orderBy("round")
+
+
 def replay_summary(rounds: DataFrame) -> DataFrame:
     """Per partition read: rounds, records and final position."""
     return rounds.groupBy(*PARTITION).agg(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,14 @@ from topiclens.operators import consumers as C
 from topiclens.operators.read_delay import delay_summary, read_delays
 from topiclens.session import configure, work_dir
 from topiclens.sources import record_log as R
-from topiclens.sources.tables import list_dirs, path_exists, write_once, write_table
+from topiclens.sources.tables import list_dirs, path_exists, small_appends, write_once, write_table
 from topiclens.sources.topics import assign_offsets, placed_records, topic_ends
 
+# A row of the commit history.
+COMMIT_SCHEMA = pa.schema([
+    ("group_id", pa.string()), ("topic", pa.string()), ("partition", pa.int32()), ("committed_offset", pa.int64()),
+    ("commit_ts", pa.timestamp("us", "UTC")), ("member_id", pa.string()), ("metadata", pa.string())])
+
 
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
@@ -102,11 +109,14 @@ def replay_in_batches(spark: SparkSession, base_dir: str, group: str = "replay-a
     rounds = C.replay_rounds(R.distinct_records(C.incremental_scan(log, positions)), batch)
     if max_rounds is not None:
         rounds = rounds.where(F.col("round") <= max_rounds)
-    # Each round is a folder of its own, so that it is read alone. A round has at
-    # most ``batch`` records of each partition.
-    rounds = write_table(spark, rounds.repartition("round"), None, "replay-rounds", partition_by=["round"])
-    for number in range(1, (rounds.agg(F.max("round")).first()[0] or 0) + 1):
-        C.commits_after(rounds.where(F.col("round") == number), group).coalesce(1).write.mode("append").parquet(saved)
+    rounds = write_table(spark, rounds, None, "replay-rounds")
+    # Rounds are committed one by one and in order, so that a reader that stops
+    # goes on after its last round. Only the positions come here, a few at a time.
+    commit = small_appends(spark, saved)
+    for done in C.round_ends(rounds).toLocalIterator():
+        now = datetime.now(timezone.utc)
+        commit(pa.Table.from_pylist(
+            [{"group_id": group, **end.asDict(), "commit_ts": now, "metadata": ""} for end in done.ends], COMMIT_SCHEMA))
     return C.replay_summary(rounds)
 
 
