@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -78,6 +79,17 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 120)}
 
 
+def test_components_of_random_links(spark):
+    rng = np.random.default_rng(11)
+    links = [tuple(map(int, x)) for x in rng.integers(0, 120, (70, 2))]
+    want = {i: i for pair in links for i in pair if pair[0] != pair[1]}
+    for _ in want:
+        for a, b in links:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
+    assert dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect())) == want
+
+
 def test_fingerprints_and_edited_versions(spark):
     words = [f"word{i}" for i in range(40)]
     texts = [" ".join(words[i % 7:30 + i % 9]) + f" own{i}" for i in range(60)] + [" ".join(words[:31]) + " own0", "", None, "!!"]
@@ -200,6 +212,16 @@ def test_model_probabilities_add_up():
     assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
 
 
+def test_smoothing_takes_little_more_memory_than_its_result():
+    counts = np.random.default_rng(2).poisson(0.3, [30] * 4)
+    tracemalloc.start()
+    try:
+        result = kneser_ney(counts)
+        assert tracemalloc.get_traced_memory()[1] < 2 * result.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = np.random.default_rng(3)
     prose = lambda: " ".join(rng.choice("the river and a town of old houses near to green hills with some rain".split(), 60))
