@@ -131,3 +131,15 @@ def test_continuous_word_count_keeps_running_until_stopped(spark):
     finally:
         q.stop()
     assert {r.word: r["count"] for r in J.read_changelog_table(spark, out).collect()} == {"a": 1, "b": 2, "c": 1}
+
+
+def _state_threads(spark):
+    return sum("CheckpointFileManager" in t.getName() for t in spark._jvm.java.lang.Thread.getAllStackTraces().keySet())
+
+
+def test_ended_job_keeps_no_state_open(spark, tmp_path):
+    _land(spark, f"{tmp_path}/topic_log.parquet", "t", 0, ["a b", '{"header": null, "Body": ["a"]}'])
+    before, settings = _state_threads(spark), spark.conf.getAll
+    assert {r.job for r in jobs.fan_out_job(spark, str(tmp_path), "t").collect()} == {"word_count", "envelope"}
+    assert _state_threads(spark) <= before
+    assert spark.conf.getAll == settings
