@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import tracemalloc
 import zlib
 from itertools import product
@@ -207,6 +208,31 @@ def test_pieces_are_the_best_path_and_decode(docs):
     assert all(r.exact for r in encode_documents(docs, model).collect())
 
 
+def test_new_words_cost_little_more_than_reading_them():
+    rng = np.random.default_rng(6)
+    words = [" " + "".join(rng.choice(list("etaoinshrdlu"), 9)) for _ in range(3000)]
+    encoder = Encoder(load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+    def seconds(read):
+        took = []
+        for _ in range(7):
+            start = time.process_time()
+            for word in words:
+                read(word)
+            took.append(time.process_time() - start)
+        return min(took)
+
+    assert seconds(encoder.segment) < 3.8 * seconds(lambda word: list(encoder.automaton.iter(word)))
+
+
+def test_odd_texts_decode_to_themselves(spark):
+    texts = ["", None, " ", "a  b   ", "\n\n x", "日本 \U0001F600\U0001F600 x", "\U0001F600", "\x00 a", "▁a", "x" * 3000]
+    got = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                           os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
+    assert len(got) == len(texts) and all(r.exact and r.n_tokens == len(r.token_ids) for r in got)
+    assert [r.n_tokens for r in got if not texts[r.doc_id]] == [0, 0]
+
+
 def test_model_probabilities_add_up():
     counts = np.random.default_rng(2).poisson(0.4, (5, 5, 5))
     assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
