@@ -10,6 +10,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from topiclens.llm.boilerplate import remove_boilerplate
@@ -20,7 +21,7 @@ from topiclens.llm.near_duplicates import near_duplicate_groups, one_per_group
 from topiclens.llm.page_text import main_text
 from topiclens.llm.personal_data import personal_data_report
 from topiclens.llm.pieces import Encoder, encode_documents, load_vocabulary
-from topiclens.llm.quality import judge_quality, kneser_ney
+from topiclens.llm.quality import _grams, judge_quality, kneser_ney
 from topiclens.llm.shards import balanced_shards
 from topiclens.llm.web_archives import archive_pages
 
@@ -248,6 +249,18 @@ def test_smoothing_takes_little_more_memory_than_its_result():
         tracemalloc.stop()
 
 
+def test_scoring_holds_few_texts_at_once():
+    texts = pa.array(["some words of a plain text " * 80] * 2000)
+    for _ in _grams(texts[:1]):
+        pass  # makes the tables that stay
+    tracemalloc.start()
+    try:
+        sizes = [len(grams) for grams, _ in _grams(texts)]
+        assert sum(sizes) == 2000 * 80 * 27 and tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = np.random.default_rng(3)
     prose = lambda: " ".join(rng.choice("the river and a town of old houses near to green hills with some rain".split(), 60))
